@@ -477,3 +477,275 @@ def churn_segment_ranking(segments: DataFrame) -> DataFrame:
         segments,
         [F.col("churn_rate").desc_nulls_last(), F.col("customer_order_segment").asc()],
     )
+
+
+# --- Reference SQL (DuckDB) over the tables buyers, catalog, store_orders and store_order_items.
+# Rates use exact integer arithmetic: round_half_up(100 * a / b, 5) = (2*a*10^7 + b) // (2*b) / 10^5.
+
+CUSTOMER_STATUS_CTE = """
+end_of_data AS (SELECT max(order_date) AS end_date FROM store_orders),
+customer_status AS (
+    SELECT o.customer_id, max(o.order_date) AS last_order_date,
+           CASE WHEN date_diff('day', CAST(max(o.order_date) AS DATE),
+                               CAST((SELECT end_date FROM end_of_data) AS DATE)) > 90
+                THEN 'Churned' ELSE 'Active' END AS churn_status
+    FROM store_orders o
+    WHERE o.customer_id IS NOT NULL
+    GROUP BY o.customer_id
+)"""
+
+CUSTOMER_CHURN_STATUS_SQL = f"""
+WITH {CUSTOMER_STATUS_CTE}
+SELECT customer_id, last_order_date, churn_status FROM customer_status
+"""
+
+CHURN_RATE_SQL = f"""
+WITH {CUSTOMER_STATUS_CTE},
+counts AS (
+    SELECT (SELECT count(*) FROM buyers)::HUGEINT AS n,
+           (SELECT count(*) FROM customer_status WHERE churn_status = 'Churned')::HUGEINT AS k
+)
+SELECT n::BIGINT AS total_customers, k::BIGINT AS churn_customers,
+       CASE WHEN n = 0 THEN NULL ELSE ((2 * k * 10000000 + n) // (2 * n))::DOUBLE / 100000 END AS churn_rate,
+       CASE WHEN n = 0 THEN NULL ELSE ((2 * (n - k) * 10000000 + n) // (2 * n))::DOUBLE / 100000 END
+           AS retention_rate
+FROM counts
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT count(*)::BIGINT AS customers_with_0_orders
+FROM buyers b
+WHERE NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.customer_id = b.customer_id)
+"""
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH per_customer AS (
+    SELECT b.customer_id, count(*) AS n
+    FROM buyers b JOIN store_orders o ON o.customer_id = b.customer_id
+    GROUP BY b.customer_id
+),
+counts AS (
+    SELECT count(*) FILTER (WHERE n = 1)::HUGEINT AS one,
+           count(*) FILTER (WHERE n > 1)::HUGEINT AS many
+    FROM per_customer
+)
+SELECT one::BIGINT AS customers_with_1_order, many::BIGINT AS customers_with_multiple_orders,
+       CASE WHEN one + many = 0 THEN NULL
+            ELSE ((2 * many * 10000000 + one + many) // (2 * (one + many)))::DOUBLE / 100000 END
+           AS retention_percentage
+FROM counts
+"""
+
+PURCHASE_INTERVALS_CTE = """
+intervals AS (
+    SELECT customer_id, order_id, order_date,
+           lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS previous_order_date
+    FROM store_orders
+    WHERE customer_id IS NOT NULL
+),
+gaps AS (
+    SELECT customer_id, order_id, order_date, previous_order_date,
+           date_diff('day', CAST(previous_order_date AS DATE), CAST(order_date AS DATE))::INTEGER
+               AS days_between_orders
+    FROM intervals
+    WHERE previous_order_date IS NOT NULL
+),
+gap_totals AS (
+    SELECT customer_id, sum(days_between_orders)::HUGEINT AS s, count(*)::HUGEINT AS n
+    FROM gaps GROUP BY customer_id
+)"""
+
+PURCHASE_INTERVALS_SQL = f"""
+WITH {PURCHASE_INTERVALS_CTE}
+SELECT customer_id, order_id, order_date, previous_order_date, days_between_orders FROM gaps
+"""
+
+CUSTOMER_CADENCE_SQL = f"""
+WITH {PURCHASE_INTERVALS_CTE}
+SELECT customer_id, ((2 * s * 10000 + n) // (2 * n))::DOUBLE / 10000 AS avg_days_between_orders
+FROM gap_totals
+"""
+
+CADENCE_SEGMENTS_SQL = f"""
+WITH {PURCHASE_INTERVALS_CTE}
+SELECT CASE WHEN s < 30 * n THEN 'Frequent Buyers'
+            WHEN s <= 90 * n THEN 'Moderate Buyers'
+            ELSE 'Rare Buyers' END AS purchase_frequency,
+       count(*)::BIGINT AS number_of_customers
+FROM gap_totals
+GROUP BY 1
+"""
+
+AVERAGE_PURCHASE_INTERVAL_SQL = f"""
+WITH {PURCHASE_INTERVALS_CTE}
+SELECT avg(s::DOUBLE / n) AS mean_of_customer_means,
+       sum(s)::DOUBLE / sum(n) AS mean_of_all_gaps
+FROM gap_totals
+"""
+
+CHURN_BY_ORDER_COUNT_SQL = """
+WITH end_of_data AS (SELECT max(order_date) AS end_date FROM store_orders),
+per_customer AS (
+    SELECT customer_id, count(*) AS n,
+           date_diff('day', CAST(max(order_date) AS DATE),
+                     CAST((SELECT end_date FROM end_of_data) AS DATE)) > 90 AS churned
+    FROM store_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+bands AS (
+    SELECT CASE WHEN n = 1 THEN '1 order' WHEN n <= 5 THEN '2 to 5 orders'
+                WHEN n <= 10 THEN '6 to 10 orders' ELSE '>10 orders' END AS customer_order_segment,
+           count(*)::HUGEINT AS t, count(*) FILTER (WHERE churned)::HUGEINT AS k
+    FROM per_customer GROUP BY 1
+)
+SELECT customer_order_segment, t::BIGINT AS total_customers, k::BIGINT AS churn_customers,
+       ((2 * k * 10000000 + t) // (2 * t))::DOUBLE / 100000 AS churn_rate,
+       ((2 * (t - k) * 10000000 + t) // (2 * t))::DOUBLE / 100000 AS retention_rate
+FROM bands
+"""
+
+CUSTOMER_REVENUE_CTE = """
+order_revenue AS (
+    SELECT order_id, sum(price * quantity) AS order_revenue FROM store_order_items GROUP BY order_id
+),
+customer_revenue AS (
+    SELECT o.customer_id, CAST(sum(r.order_revenue) AS DECIMAL(38,3)) AS customer_revenue,
+           max(o.order_date) AS last_order_date
+    FROM store_orders o JOIN order_revenue r ON r.order_id = o.order_id
+    WHERE o.customer_id IS NOT NULL
+    GROUP BY o.customer_id
+)"""
+
+CUSTOMER_VALUE_TIERS_SQL = f"""
+WITH {CUSTOMER_REVENUE_CTE}
+SELECT customer_id, customer_revenue, last_order_date,
+       CASE ntile(3) OVER (ORDER BY customer_revenue ASC NULLS FIRST, customer_id)
+            WHEN 1 THEN 'Low Value' WHEN 2 THEN 'Medium Value' ELSE 'High Value' END
+           AS customer_value_segment
+FROM customer_revenue
+"""
+
+CHURN_BY_VALUE_SQL = f"""
+WITH {CUSTOMER_REVENUE_CTE},
+end_of_data AS (SELECT max(order_date) AS end_date FROM store_orders),
+tiers AS (
+    SELECT CASE ntile(3) OVER (ORDER BY customer_revenue ASC NULLS FIRST, customer_id)
+                WHEN 1 THEN 'Low Value' WHEN 2 THEN 'Medium Value' ELSE 'High Value' END AS segment,
+           date_diff('day', CAST(last_order_date AS DATE),
+                     CAST((SELECT end_date FROM end_of_data) AS DATE)) > 90 AS churned
+    FROM customer_revenue
+),
+bands AS (
+    SELECT segment, count(*)::HUGEINT AS t, count(*) FILTER (WHERE churned)::HUGEINT AS k
+    FROM tiers GROUP BY segment
+)
+SELECT segment AS customer_value_segment, t::BIGINT AS total_customers, k::BIGINT AS churn_customers,
+       ((2 * k * 10000000 + t) // (2 * t))::DOUBLE / 100000 AS churn_rate,
+       ((2 * (t - k) * 10000000 + t) // (2 * t))::DOUBLE / 100000 AS retention_rate
+FROM bands
+"""
+
+CHURNED_CUSTOMER_REVENUE_CTE = f"""
+{CUSTOMER_REVENUE_CTE},
+end_of_data AS (SELECT max(order_date) AS end_date FROM store_orders),
+churned_revenue AS (
+    SELECT customer_id, customer_revenue,
+           CASE WHEN customer_revenue < 100 THEN 'Low Revenue'
+                WHEN customer_revenue <= 500 THEN 'Medium Revenue'
+                WHEN customer_revenue <= 1000 THEN 'High Revenue'
+                ELSE 'Very High Revenue' END AS revenue_segment
+    FROM customer_revenue
+    WHERE date_diff('day', CAST(last_order_date AS DATE), CAST((SELECT end_date FROM end_of_data) AS DATE)) > 90
+)"""
+
+CHURNED_CUSTOMER_REVENUE_SQL = f"""
+WITH {CHURNED_CUSTOMER_REVENUE_CTE}
+SELECT customer_id, customer_revenue, revenue_segment FROM churned_revenue
+"""
+
+CHURNED_REVENUE_SEGMENTS_SQL = f"""
+WITH {CHURNED_CUSTOMER_REVENUE_CTE}
+SELECT revenue_segment, count(*)::BIGINT AS number_of_customers FROM churned_revenue GROUP BY revenue_segment
+"""
+
+PRODUCT_CHURN_CTE = f"""
+{CUSTOMER_STATUS_CTE},
+pairs AS (
+    SELECT DISTINCT i.product_id, o.customer_id
+    FROM store_order_items i JOIN store_orders o ON o.order_id = i.order_id
+    WHERE o.customer_id IS NOT NULL
+),
+per_product AS (
+    SELECT p.product_id,
+           count(*) FILTER (WHERE s.churn_status = 'Churned')::HUGEINT AS churned,
+           count(*) FILTER (WHERE s.churn_status = 'Active')::HUGEINT AS active
+    FROM pairs p JOIN customer_status s ON s.customer_id = p.customer_id
+    GROUP BY p.product_id
+),
+product_churn AS (
+    SELECT c.product_id, c.product_name, pp.churned::BIGINT AS churned_customers,
+           pp.active::BIGINT AS active_customers,
+           ((2 * pp.churned * 10000 + pp.churned + pp.active) // (2 * (pp.churned + pp.active)))::DOUBLE / 100
+               AS churn_customer_percentage
+    FROM per_product pp JOIN catalog c ON c.product_id = pp.product_id
+    WHERE pp.churned + pp.active >= 20
+)"""
+
+PRODUCT_CHURN_SQL = f"""
+WITH {PRODUCT_CHURN_CTE}
+SELECT * FROM product_churn
+"""
+
+TOP_CHURN_PRODUCTS_SQL = f"""
+WITH {PRODUCT_CHURN_CTE}
+SELECT row_number() OVER (ORDER BY churn_customer_percentage DESC NULLS LAST, product_id ASC NULLS FIRST,
+                                   product_name ASC NULLS FIRST)::INTEGER AS position, *
+FROM product_churn
+ORDER BY position
+LIMIT 10
+"""
+
+CHURN_SEGMENT_RANKING_SQL = f"""
+WITH segments AS ({CHURN_BY_ORDER_COUNT_SQL})
+SELECT row_number() OVER (ORDER BY churn_rate DESC NULLS LAST, customer_order_segment)::INTEGER AS position, *
+FROM segments
+"""
+
+EARLY_WARNING_CUSTOMERS_SQL = f"""
+WITH {CUSTOMER_STATUS_CTE}
+SELECT customer_id, last_order_date, days_idle FROM (
+    SELECT customer_id, last_order_date,
+           date_diff('day', CAST(last_order_date AS DATE), CAST((SELECT end_date FROM end_of_data) AS DATE))::INTEGER
+               AS days_idle
+    FROM customer_status
+) WHERE days_idle BETWEEN 60 AND 75
+"""
+
+SECOND_PURCHASE_TARGETS_SQL = """
+WITH end_of_data AS (SELECT max(order_date) AS end_date FROM store_orders),
+single AS (
+    SELECT customer_id, max(order_date) AS first_order_date
+    FROM store_orders WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) = 1
+)
+SELECT customer_id, first_order_date,
+       date_diff('day', CAST(first_order_date AS DATE), CAST((SELECT end_date FROM end_of_data) AS DATE))::INTEGER
+           AS days_idle
+FROM single
+WHERE date_diff('day', CAST(first_order_date AS DATE), CAST((SELECT end_date FROM end_of_data) AS DATE)) <= 90
+"""
+
+FIRST_PURCHASE_RISK_SQL = f"""
+WITH {PRODUCT_CHURN_CTE},
+risky AS (SELECT DISTINCT product_id FROM product_churn WHERE churn_customer_percentage >= 35),
+ranked AS (
+    SELECT customer_id, order_id, order_date,
+           row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn
+    FROM store_orders WHERE customer_id IS NOT NULL
+)
+SELECT f.customer_id, f.order_id AS first_order_id, f.order_date AS first_order_date,
+       count(DISTINCT i.product_id)::BIGINT AS risky_products
+FROM ranked f
+JOIN store_order_items i ON i.order_id = f.order_id
+JOIN risky r ON r.product_id = i.product_id
+WHERE f.rn = 1
+GROUP BY f.customer_id, f.order_id, f.order_date
+"""

@@ -127,3 +127,57 @@ __all__ = [
     "cohort_retention",
     "first_month_attrition",
 ]
+
+
+# --- Reference SQL (DuckDB) over store_orders and invoice_lines.
+
+COHORT_ACTIVITY_CTE = """
+firsts AS (
+    SELECT customer_id, min(order_date) AS first_date FROM store_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+cohort_activity AS (
+    SELECT o.customer_id, strftime(f.first_date, '%Y-%m') AS cohort_month, o.order_date,
+           (12 * (year(o.order_date) - year(f.first_date)) + month(o.order_date) - month(f.first_date)
+            - CASE WHEN strftime(o.order_date, '%d%H%M%S.%f') < strftime(f.first_date, '%d%H%M%S.%f') THEN 1 ELSE 0 END
+           )::INTEGER AS month_number
+    FROM store_orders o JOIN firsts f ON f.customer_id = o.customer_id
+),
+cells AS (
+    SELECT cohort_month, month_number, count(DISTINCT customer_id)::HUGEINT AS active
+    FROM cohort_activity GROUP BY cohort_month, month_number
+),
+cohort_retention AS (
+    SELECT c.cohort_month, c.month_number, c.active::BIGINT AS active_customers,
+           ((2 * c.active * 10000000 + z.active) // (2 * z.active))::DOUBLE / 100000 AS retention_rate,
+           ((2 * c.active * 10000000 + z.active) // (2 * z.active)) AS rate_units
+    FROM cells c JOIN cells z ON z.cohort_month = c.cohort_month AND z.month_number = 0
+)"""
+
+COHORT_ACTIVITY_SQL = f"WITH {COHORT_ACTIVITY_CTE}\nSELECT customer_id, cohort_month, order_date, month_number FROM cohort_activity"
+
+COHORT_RETENTION_SQL = f"""
+WITH {COHORT_ACTIVITY_CTE}
+SELECT cohort_month, month_number, active_customers, retention_rate FROM cohort_retention
+"""
+
+COHORT_MATRIX_SQL = f"""
+WITH {COHORT_ACTIVITY_CTE},
+rounded AS (
+    SELECT cohort_month, month_number,
+           (rate_units // 10000 + CASE WHEN rate_units % 10000 > 5000 THEN 1
+                                       WHEN rate_units % 10000 = 5000 AND (rate_units // 10000) % 2 = 1 THEN 1
+                                       ELSE 0 END)::DOUBLE / 10 AS r
+    FROM cohort_retention
+)
+SELECT cohort_month,
+       {", ".join(f"max(r) FILTER (WHERE month_number = {m}) AS m{m}" for m in range(25))}
+FROM rounded GROUP BY cohort_month
+"""
+
+FIRST_MONTH_ATTRITION_SQL = f"""
+WITH {COHORT_ACTIVITY_CTE}
+SELECT cohort_month,
+       max(active_customers) FILTER (WHERE month_number = 0) AS cohort_size,
+       (10000000 - max(rate_units) FILTER (WHERE month_number = 1))::DOUBLE / 100000 AS attrition_rate
+FROM cohort_retention GROUP BY cohort_month
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions import collated_min
+from retailcycle.operators.quality import LABELLED_LINES_CTE
 from retailcycle.operators.ranking import with_row_number
 
 
@@ -69,3 +70,33 @@ def build_order_items(clean: DataFrame, price_scale: int = 2) -> DataFrame:
     )
     keep = items.filter(F.col("price").isNull() | (F.col("price") != 0))
     return keep.unionByName(repaired)
+
+
+# --- Reference SQL (DuckDB) over invoice_lines.
+
+BUILD_ORDERS_SQL = f"""
+WITH {LABELLED_LINES_CTE}
+SELECT invoice AS order_id, customer_id, min(invoice_date) AS order_date FROM clean GROUP BY invoice, customer_id
+"""
+
+BUILD_ORDER_ITEMS_SQL = f"""
+WITH {LABELLED_LINES_CTE},
+items AS (
+    SELECT row_number() OVER (ORDER BY row_id)::BIGINT AS order_item_id, invoice, stock_code, quantity,
+           CAST(round(price, 2) AS DECIMAL(10,3)) AS rounded
+    FROM clean
+),
+lowest AS (SELECT invoice, stock_code, min(price) AS p FROM clean GROUP BY invoice, stock_code)
+SELECT i.order_item_id, i.invoice AS order_id, i.stock_code AS product_id, i.quantity,
+       CAST(CASE WHEN i.rounded = 0 THEN coalesce(l.p, i.rounded) ELSE i.rounded END AS DECIMAL(10,3)) AS price
+FROM items i
+LEFT JOIN lowest l ON l.invoice IS NOT DISTINCT FROM i.invoice AND l.stock_code IS NOT DISTINCT FROM i.stock_code
+"""
+
+NORMALIZE_STORE_TABLES_SQL = f"""
+WITH {LABELLED_LINES_CTE}
+SELECT 'customers' AS table_name, count(DISTINCT customer_id)::BIGINT AS row_count FROM clean
+UNION ALL SELECT 'products', count(*)::BIGINT FROM (SELECT DISTINCT stock_code FROM clean)
+UNION ALL SELECT 'orders', count(*)::BIGINT FROM (SELECT DISTINCT invoice, customer_id FROM clean)
+UNION ALL SELECT 'order_items', count(*)::BIGINT FROM clean
+"""

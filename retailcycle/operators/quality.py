@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from retailcycle.functions import starts_with_cancel_prefix
 from retailcycle.operators.ranking import with_rank_in_group
+from retailcycle.operators.staging import STAGED_LINES_CTE
 
 LINE_KEY = ("invoice", "stock_code", "quantity", "price")
 CLEANING_STEPS = ("guest", "duplicate", "cancelled", "bad_price", "kept")
@@ -158,3 +159,88 @@ def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
 def duplicate_order_keys(orders: DataFrame) -> DataFrame:
     """Order ids held by more than one order row."""
     return duplicate_keys(orders, ["order_id"])
+
+
+# --- Reference SQL (DuckDB) over invoice_lines and the store tables.
+
+LABELLED_LINES_CTE = f"""
+{STAGED_LINES_CTE},
+firsts AS (
+    SELECT row_id, min(row_id) OVER (PARTITION BY invoice, stock_code, quantity, price) AS first_id
+    FROM staged WHERE customer_id IS NOT NULL
+),
+labelled AS (
+    SELECT s.*,
+           CASE WHEN s.customer_id IS NULL THEN 'guest'
+                WHEN f.first_id <> s.row_id THEN 'duplicate'
+                WHEN upper(substr(s.invoice, 1, 1)) = 'C' THEN 'cancelled'
+                WHEN s.price <= 0 THEN 'bad_price'
+                ELSE 'kept' END AS step
+    FROM staged s LEFT JOIN firsts f ON f.row_id = s.row_id
+),
+clean AS (SELECT * EXCLUDE (step) FROM labelled WHERE step = 'kept')"""
+
+CLEAN_INVOICE_LINES_SQL = f"WITH {LABELLED_LINES_CTE}\nSELECT * FROM clean"
+
+CLEANING_AUDIT_SQL = f"""
+WITH {LABELLED_LINES_CTE},
+steps AS (SELECT * FROM (VALUES ('guest'), ('duplicate'), ('cancelled'), ('bad_price'), ('kept')) t(step))
+SELECT steps.step, count(labelled.row_id)::BIGINT AS row_count
+FROM steps LEFT JOIN labelled ON labelled.step = steps.step
+GROUP BY steps.step
+"""
+
+DUPLICATE_LINES_SQL = f"""
+WITH {STAGED_LINES_CTE},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY invoice, stock_code, quantity, price ORDER BY row_id)::INTEGER AS rn
+    FROM staged
+)
+SELECT * FROM numbered WHERE rn > 1
+"""
+
+DUPLICATE_LINE_KEYS_SQL = f"""
+WITH {STAGED_LINES_CTE}
+SELECT invoice, stock_code, quantity, price, count(*)::BIGINT AS row_count
+FROM staged GROUP BY invoice, stock_code, quantity, price HAVING count(*) > 1
+"""
+
+MULTI_COUNTRY_CUSTOMERS_SQL = """
+SELECT customer_id, count(DISTINCT country)::BIGINT AS country_count
+FROM invoice_lines WHERE customer_id IS NOT NULL AND country IS NOT NULL
+GROUP BY customer_id HAVING count(DISTINCT country) > 1
+"""
+
+LATE_LOADED_LINES_SQL = """
+SELECT source_file, count(*)::BIGINT AS line_count,
+       count(*) FILTER (WHERE loaded_at - invoice_date > INTERVAL 48 HOUR)::BIGINT AS late_count,
+       max(floor(date_diff('microsecond', invoice_date, loaded_at) / 86400000000.0))::BIGINT AS max_delay_days
+FROM invoice_lines GROUP BY source_file
+"""
+
+DUPLICATE_ORDER_KEYS_SQL = """
+SELECT order_id, count(*)::BIGINT AS row_count FROM store_orders GROUP BY order_id HAVING count(*) > 1
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'customers_pk' AS constraint_name, coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT AS violations
+FROM (SELECT customer_id AS k, count(*) AS n FROM buyers GROUP BY 1)
+UNION ALL
+SELECT 'products_pk', coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT
+FROM (SELECT product_id AS k, count(*) AS n FROM catalog GROUP BY 1)
+UNION ALL
+SELECT 'orders_pk', coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT
+FROM (SELECT order_id AS k, count(*) AS n FROM store_orders GROUP BY 1)
+UNION ALL
+SELECT 'order_items_pk', coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT
+FROM (SELECT order_item_id AS k, count(*) AS n FROM store_order_items GROUP BY 1)
+UNION ALL
+SELECT 'orders_customer_fk', count(*)::BIGINT FROM store_orders o
+WHERE o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM buyers b WHERE b.customer_id = o.customer_id)
+UNION ALL
+SELECT 'order_items_order_fk', count(*)::BIGINT FROM store_order_items i
+WHERE i.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.order_id = i.order_id)
+UNION ALL
+SELECT 'order_items_product_fk', count(*)::BIGINT FROM store_order_items i
+WHERE i.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.product_id = i.product_id)
+"""

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcycle.functions import double_ratio, half_even_ratio_decimal, money_sum, thousands
+from retailcycle.operators import churn as _churn
+from retailcycle.operators import rfm as _rfm
+from retailcycle.operators import sales as _sales
 
 
 def monthly_trend(monthly: DataFrame) -> DataFrame:
@@ -185,3 +188,129 @@ def customer_profile(
             "rfm_segment",
         )
     )
+
+
+# --- Reference SQL (DuckDB).  Built on the sales, churn, RFM and cohort reference queries.
+
+MONTHLY_TREND_SQL = f"""
+WITH m AS ({_sales.MONTHLY_SALES_SQL}),
+s AS (SELECT order_month, total_orders, (total_revenue * 1000)::HUGEINT AS a FROM m)
+SELECT order_month, total_orders,
+       sign(a) * (abs(a) // 10000 + CASE WHEN abs(a) % 10000 > 5000 THEN 1
+                                         WHEN abs(a) % 10000 = 5000 AND (abs(a) // 10000) % 2 = 1 THEN 1
+                                         ELSE 0 END)::DOUBLE / 100 AS revenue_thousands
+FROM s
+"""
+
+ORDER_COUNT_LONG_SQL = f"""
+WITH d AS ({_sales.ORDER_COUNT_DISTRIBUTION_SQL})
+SELECT '1 order' AS purchase_category, customers_with_1_order AS customers FROM d
+UNION ALL SELECT '2-5 orders', customers_with_2_to_5_orders FROM d
+UNION ALL SELECT '6-10 orders', customers_with_6_to_10_orders FROM d
+UNION ALL SELECT '>10 orders', customers_with_more_than_10_orders FROM d
+"""
+
+ORDER_VALUE_OUTLIERS_SQL = f"""
+WITH v AS ({_sales.ORDER_VALUES_SQL})
+SELECT count(*)::BIGINT AS total_orders, max(order_value) AS max_order_value,
+       count(*) FILTER (WHERE order_value > 1000)::BIGINT AS orders_above_cap
+FROM v
+"""
+
+
+def histogram_sql(values_sql: str, column: str, keep: str, bins: int = 30) -> str:
+    """Reference SQL of an equal-width histogram: a value's bin counts the inner edges at or below it."""
+    return f"""
+WITH src AS ({values_sql}),
+vals AS (SELECT {column}::DOUBLE AS v FROM src WHERE {column} IS NOT NULL AND {keep}),
+st AS (
+    SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+           CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+    FROM vals HAVING count(*) > 0
+),
+edges AS (
+    SELECT i, lo + i * ((hi - lo) / {bins}) AS e FROM st, range(1, {bins}) t(i)
+),
+placed AS (
+    SELECT 1 + (SELECT count(*) FROM edges WHERE e <= v) AS bin FROM vals
+),
+bins AS (SELECT b::INTEGER AS bin FROM st, range(1, {bins + 1}) t(b))
+SELECT bins.bin,
+       CASE WHEN bins.bin = 1 THEN st.lo ELSE st.lo + (bins.bin - 1) * ((st.hi - st.lo) / {bins}) END AS lower_edge,
+       CASE WHEN bins.bin = {bins} THEN st.hi ELSE st.lo + bins.bin * ((st.hi - st.lo) / {bins}) END AS upper_edge,
+       (SELECT count(*) FROM placed p WHERE p.bin = bins.bin)::BIGINT AS row_count
+FROM bins, st
+ORDER BY bins.bin
+"""
+
+
+ORDER_VALUE_HISTOGRAM_SQL = histogram_sql(_sales.ORDER_VALUES_SQL, "order_value", "order_value <= 1000")
+
+CHURNED_REVENUE_HISTOGRAM_SQL = histogram_sql(
+    _churn.CHURNED_CUSTOMER_REVENUE_SQL, "customer_revenue", "customer_revenue < 1000"
+)
+
+TOP_COUNTRY_SHARE_SQL = f"""
+WITH c AS ({_sales.COUNTRY_REVENUE_SQL}),
+top AS (SELECT country, country_revenue FROM c ORDER BY country_revenue DESC NULLS LAST, country NULLS LAST LIMIT 5),
+k AS (
+    SELECT country, (country_revenue * 1000)::HUGEINT AS a FROM top
+),
+r AS (
+    SELECT country, sign(a) * (abs(a) // 10000 + CASE WHEN abs(a) % 10000 > 5000 THEN 1
+                                                     WHEN abs(a) % 10000 = 5000 AND (abs(a) // 10000) % 2 = 1 THEN 1
+                                                     ELSE 0 END) AS cents
+    FROM k
+),
+s AS (SELECT country, cents, abs(cents) * 1000 AS n, abs(sum(cents) OVER ()) AS d,
+             sign(cents) * sign(sum(cents) OVER ()) AS sg FROM r),
+q AS (SELECT *, CASE WHEN d IS NULL OR d = 0 THEN NULL ELSE n // d END AS q FROM s)
+SELECT country, cents::DOUBLE / 100 AS revenue_thousands,
+       sg * (q + CASE WHEN 2 * (n - q * d) > d THEN 1 WHEN 2 * (n - q * d) = d AND q % 2 = 1 THEN 1 ELSE 0 END)::DOUBLE / 10
+           AS share_percentage
+FROM q
+"""
+
+MONTHLY_SEASONALITY_SQL = f"""
+WITH m AS ({_sales.MONTHLY_SALES_SQL}),
+w AS (
+    SELECT *, sum(total_orders) OVER ()::DOUBLE / count(*) OVER () AS mo,
+           CASE WHEN count(total_revenue) OVER () = 0 THEN NULL
+                ELSE sum(total_revenue) OVER ()::DOUBLE / count(total_revenue) OVER () END AS mr
+    FROM m
+)
+SELECT order_month, total_orders, total_revenue,
+       CASE WHEN mo = 0 THEN NULL ELSE total_orders::DOUBLE / mo END AS orders_vs_average,
+       CASE WHEN mr IS NULL OR mr = 0 THEN NULL ELSE total_revenue::DOUBLE / mr END AS revenue_vs_average
+FROM w
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH {_rfm.RFM_METRICS_CTE}
+SELECT 'items' AS source, CAST(sum(price * quantity) AS DECIMAL(38,3)) AS revenue FROM store_order_items
+UNION ALL SELECT 'monthly', CAST(sum(total_revenue) AS DECIMAL(38,3)) FROM ({_sales.MONTHLY_SALES_SQL})
+UNION ALL SELECT 'country', CAST(sum(country_revenue) AS DECIMAL(38,3)) FROM ({_sales.COUNTRY_REVENUE_SQL})
+UNION ALL SELECT 'rfm', max(overall_revenue) FROM rfm_summary
+"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH {_rfm.RFM_METRICS_CTE},
+{_churn.CUSTOMER_STATUS_CTE.replace("end_of_data AS", "end_of_data_2 AS").replace("FROM end_of_data)", "FROM end_of_data_2)")},
+{_churn.CUSTOMER_REVENUE_CTE.replace("order_revenue AS", "order_revenue_2 AS").replace("JOIN order_revenue r", "JOIN order_revenue_2 r")},
+tiers AS (
+    SELECT customer_id, customer_revenue,
+           CASE ntile(3) OVER (ORDER BY customer_revenue ASC NULLS FIRST, customer_id)
+                WHEN 1 THEN 'Low Value' WHEN 2 THEN 'Medium Value' ELSE 'High Value' END AS customer_value_segment
+    FROM customer_revenue
+),
+counts AS (SELECT customer_id, count(*)::BIGINT AS order_count FROM store_orders WHERE customer_id IS NOT NULL GROUP BY 1),
+cohorts AS (SELECT customer_id, strftime(min(order_date), '%Y-%m') AS cohort_month
+            FROM store_orders WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT s.customer_id, s.last_order_date, s.churn_status, c.order_count, h.cohort_month,
+       t.customer_revenue, t.customer_value_segment, g.rfm_segment
+FROM customer_status s
+LEFT JOIN counts c ON c.customer_id = s.customer_id
+LEFT JOIN cohorts h ON h.customer_id = s.customer_id
+LEFT JOIN tiers t ON t.customer_id = s.customer_id
+LEFT JOIN rfm_segments g ON g.customer_id = s.customer_id
+"""

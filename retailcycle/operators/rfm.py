@@ -101,3 +101,71 @@ def rfm_revenue_share(summary: DataFrame) -> DataFrame:
         .cast("double")
         .alias("share_percentage"),
     )
+
+
+# --- Reference SQL (DuckDB) over store_orders and store_order_items.
+
+RFM_METRICS_CTE = """
+end_of_data AS (SELECT max(order_date) AS end_date FROM store_orders),
+order_revenue AS (
+    SELECT order_id, sum(price * quantity) AS order_revenue FROM store_order_items GROUP BY order_id
+),
+rfm_metrics AS (
+    SELECT o.customer_id,
+           date_diff('day', CAST(max(o.order_date) AS DATE), CAST((SELECT end_date FROM end_of_data) AS DATE))::INTEGER
+               AS recency,
+           count(DISTINCT o.order_id)::BIGINT AS frequency,
+           CAST(sum(r.order_revenue) AS DECIMAL(38,3)) AS monetary
+    FROM store_orders o JOIN order_revenue r ON r.order_id = o.order_id
+    WHERE o.customer_id IS NOT NULL
+    GROUP BY o.customer_id
+),
+rfm_scores AS (
+    SELECT *,
+           ntile(5) OVER (ORDER BY recency ASC NULLS FIRST, customer_id)::INTEGER AS recency_score,
+           ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id)::INTEGER AS frequency_score,
+           ntile(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id)::INTEGER AS monetary_score
+    FROM rfm_metrics
+),
+rfm_segments AS (
+    SELECT *,
+           CASE WHEN recency_score >= 4 AND frequency_score >= 4 AND monetary_score >= 4 THEN 'Champions'
+                WHEN frequency_score >= 4 AND monetary_score >= 3 THEN 'Loyal Customers'
+                WHEN recency_score <= 2 AND frequency_score >= 3 THEN 'At Risk'
+                WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'New Customers'
+                ELSE 'Others' END AS rfm_segment
+    FROM rfm_scores
+),
+rfm_summary AS (
+    SELECT rfm_segment, number_of_customers, total_revenue,
+           CAST(sum(total_revenue) OVER () AS DECIMAL(38,3)) AS overall_revenue
+    FROM (SELECT rfm_segment, count(*)::BIGINT AS number_of_customers,
+                 CAST(sum(monetary) AS DECIMAL(38,3)) AS total_revenue
+          FROM rfm_segments GROUP BY rfm_segment)
+)"""
+
+RFM_METRICS_SQL = f"WITH {RFM_METRICS_CTE}\nSELECT * FROM rfm_metrics"
+RFM_SCORES_SQL = f"WITH {RFM_METRICS_CTE}\nSELECT * FROM rfm_scores"
+RFM_SEGMENTS_SQL = f"WITH {RFM_METRICS_CTE}\nSELECT * FROM rfm_segments"
+
+RFM_SUMMARY_SQL = f"""
+WITH {RFM_METRICS_CTE},
+scaled AS (SELECT *, (total_revenue * 1000)::HUGEINT AS a, (overall_revenue * 1000)::HUGEINT AS b FROM rfm_summary)
+SELECT rfm_segment, number_of_customers, total_revenue, overall_revenue,
+       CASE WHEN b IS NULL OR b = 0 THEN NULL
+            ELSE sign(a) * sign(b) * ((2 * abs(a) * 10000000 + abs(b)) // (2 * abs(b)))::DOUBLE / 100000 END
+           AS revenue_percentage
+FROM scaled
+"""
+
+RFM_REVENUE_SHARE_SQL = f"""
+WITH {RFM_METRICS_CTE},
+scaled AS (SELECT rfm_segment, abs(total_revenue * 1000)::HUGEINT * 1000 AS n, abs(overall_revenue * 1000)::HUGEINT AS d,
+                  sign(total_revenue) * sign(overall_revenue) AS sg
+           FROM rfm_summary),
+q AS (SELECT *, CASE WHEN d IS NULL OR d = 0 THEN NULL ELSE n // d END AS q FROM scaled)
+SELECT rfm_segment,
+       sg * (q + CASE WHEN 2 * (n - q * d) > d THEN 1 WHEN 2 * (n - q * d) = d AND q % 2 = 1 THEN 1 ELSE 0 END)::DOUBLE / 10
+           AS share_percentage
+FROM q
+"""

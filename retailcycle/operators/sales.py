@@ -259,3 +259,176 @@ __all__ = [
     "total_revenue",
     "units_per_order",
 ]
+
+
+# --- Reference SQL (DuckDB) over buyers, catalog, store_orders and store_order_items.
+
+ORDER_REVENUE_CTE = """
+order_revenue AS (
+    SELECT order_id, sum(price * quantity) AS order_revenue FROM store_order_items GROUP BY order_id
+)"""
+
+TABLE_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM buyers)::BIGINT AS total_customers,
+       (SELECT count(*) FROM store_orders)::BIGINT AS total_orders,
+       (SELECT count(*) FROM catalog)::BIGINT AS total_products,
+       (SELECT count(*) FROM store_order_items)::BIGINT AS total_order_items
+"""
+
+TOTAL_REVENUE_SQL = """
+SELECT CAST(round(sum(price * quantity), 2) AS DECIMAL(38,2)) AS total_revenue FROM store_order_items
+"""
+
+MONTHLY_SALES_SQL = f"""
+WITH {ORDER_REVENUE_CTE}
+SELECT strftime(date_trunc('month', o.order_date), '%m-%Y') AS order_month,
+       count(DISTINCT o.order_id)::BIGINT AS total_orders,
+       CAST(sum(r.order_revenue) AS DECIMAL(38,3)) AS total_revenue
+FROM store_orders o JOIN order_revenue r ON r.order_id = o.order_id
+GROUP BY date_trunc('month', o.order_date)
+ORDER BY date_trunc('month', o.order_date)
+"""
+
+ORDER_COUNTS_CTE = """
+order_counts AS (
+    SELECT b.customer_id, count(*) AS n
+    FROM buyers b JOIN store_orders o ON o.customer_id = b.customer_id
+    GROUP BY b.customer_id
+)"""
+
+ORDER_COUNT_DISTRIBUTION_SQL = f"""
+WITH {ORDER_COUNTS_CTE}
+SELECT count(*) FILTER (WHERE n = 1)::BIGINT AS customers_with_1_order,
+       count(*) FILTER (WHERE n BETWEEN 2 AND 5)::BIGINT AS customers_with_2_to_5_orders,
+       count(*) FILTER (WHERE n BETWEEN 6 AND 10)::BIGINT AS customers_with_6_to_10_orders,
+       count(*) FILTER (WHERE n > 10)::BIGINT AS customers_with_more_than_10_orders
+FROM order_counts
+"""
+
+CUSTOMER_ORDER_VALUES_CTE = f"""
+{ORDER_REVENUE_CTE},
+per_order AS (
+    SELECT o.order_id, o.customer_id, CAST(sum(r.order_revenue) AS DECIMAL(38,3)) AS v
+    FROM store_orders o JOIN order_revenue r ON r.order_id = o.order_id
+    WHERE o.customer_id IS NOT NULL
+    GROUP BY o.order_id, o.customer_id
+),
+per_customer AS (
+    SELECT customer_id, count(*)::BIGINT AS total_orders,
+           CAST(sum(v) AS DECIMAL(38,3)) AS total_customer_revenue,
+           CASE WHEN count(v) = 0 THEN NULL ELSE sum(v)::DOUBLE / count(v) END AS avg_order_value
+    FROM per_order GROUP BY customer_id
+)"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH {CUSTOMER_ORDER_VALUES_CTE}
+SELECT * FROM per_customer ORDER BY total_customer_revenue DESC NULLS LAST, customer_id LIMIT 25
+"""
+
+TOP_CUSTOMERS_LEADERBOARD_SQL = f"""
+WITH {CUSTOMER_ORDER_VALUES_CTE}
+SELECT row_number() OVER (ORDER BY total_customer_revenue DESC NULLS LAST, customer_id)::INTEGER AS position, *
+FROM per_customer ORDER BY position LIMIT 5
+"""
+
+PRODUCT_SALES_CTE = """
+product_sales AS (
+    SELECT s.product_id, c.product_name, s.quantity_sold, s.total_revenue_generated
+    FROM (SELECT product_id, sum(quantity)::BIGINT AS quantity_sold,
+                 CAST(sum(price * quantity) AS DECIMAL(38,3)) AS total_revenue_generated
+          FROM store_order_items GROUP BY product_id) s
+    JOIN catalog c ON c.product_id = s.product_id
+)"""
+
+LOWEST_REVENUE_PRODUCTS_SQL = f"""
+WITH {PRODUCT_SALES_CTE}
+SELECT * FROM product_sales
+ORDER BY total_revenue_generated ASC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST
+LIMIT 25
+"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""
+WITH {PRODUCT_SALES_CTE}
+SELECT * FROM product_sales
+ORDER BY quantity_sold DESC NULLS LAST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST
+LIMIT 25
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {PRODUCT_SALES_CTE}
+SELECT row_number() OVER (ORDER BY total_revenue_generated DESC NULLS LAST, product_id ASC NULLS FIRST,
+                                   product_name ASC NULLS FIRST)::INTEGER AS position, *
+FROM product_sales ORDER BY position LIMIT 5
+"""
+
+ORDER_VALUES_SQL = """
+SELECT order_id, CAST(sum(price * quantity) AS DECIMAL(38,3)) AS order_value FROM store_order_items GROUP BY order_id
+"""
+
+ORDER_VALUE_STATS_SQL = f"""
+WITH {ORDER_REVENUE_CTE},
+per_order AS (
+    SELECT o.order_id, CAST(sum(r.order_revenue) AS DECIMAL(38,3)) AS v
+    FROM store_orders o JOIN order_revenue r ON r.order_id = o.order_id
+    GROUP BY o.order_id
+)
+SELECT min(v) AS lowest_order_value,
+       CASE WHEN count(v) = 0 THEN NULL ELSE sum(v)::DOUBLE / count(v) END AS average_order_value,
+       max(v) AS highest_order_value
+FROM per_order
+"""
+
+ORDER_VALUE_SEGMENTS_SQL = f"""
+WITH v AS ({ORDER_VALUES_SQL})
+SELECT CASE WHEN order_value < 50 THEN 'Low Value' WHEN order_value <= 150 THEN 'Medium Value'
+            ELSE 'High Value' END AS order_value_segment,
+       count(*)::BIGINT AS number_of_orders
+FROM v GROUP BY 1
+"""
+
+UNITS_CTE = """
+units AS (SELECT order_id, sum(quantity)::HUGEINT AS u FROM store_order_items GROUP BY order_id)"""
+
+AVERAGE_BASKET_SIZE_SQL = f"""
+WITH {UNITS_CTE},
+t AS (SELECT sum(u) AS s, count(*)::HUGEINT AS n FROM units)
+SELECT CASE WHEN n = 0 THEN NULL
+            ELSE sign(s) * ((2 * abs(s) * 10000 + n) // (2 * n))::DOUBLE / 10000 END AS avg_items_per_order
+FROM t
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {UNITS_CTE}
+SELECT count(*) FILTER (WHERE u BETWEEN 1 AND 5)::BIGINT AS small_orders,
+       count(*) FILTER (WHERE u BETWEEN 6 AND 15)::BIGINT AS medium_orders,
+       count(*) FILTER (WHERE u > 15)::BIGINT AS large_orders
+FROM units
+"""
+
+LARGE_ORDERS_SQL = f"""
+WITH {UNITS_CTE}
+SELECT order_id, u::BIGINT AS items_in_order FROM units WHERE u > 50 ORDER BY u DESC, order_id LIMIT 5
+"""
+
+COUNTRY_REVENUE_SQL = f"""
+WITH {ORDER_REVENUE_CTE},
+per_country AS (
+    SELECT b.country, count(DISTINCT b.customer_id)::BIGINT AS number_of_customers,
+           CAST(sum(r.order_revenue) AS DECIMAL(38,3)) AS country_revenue,
+           count(DISTINCT o.order_id)::BIGINT AS country_orders
+    FROM buyers b
+    JOIN store_orders o ON o.customer_id = b.customer_id
+    JOIN order_revenue r ON r.order_id = o.order_id
+    GROUP BY b.country
+),
+scaled AS (
+    SELECT *, (country_revenue * 1000)::HUGEINT AS a, (sum(country_revenue) OVER () * 1000)::HUGEINT AS b
+    FROM per_country
+)
+SELECT country, number_of_customers, country_revenue, country_orders,
+       CASE WHEN b IS NULL OR b = 0 THEN NULL
+            ELSE sign(a) * sign(b) * ((2 * abs(a) * 10000000 + abs(b)) // (2 * abs(b)))::DOUBLE / 100000 END
+           AS revenue_percentage
+FROM scaled
+ORDER BY country_revenue DESC NULLS LAST, country NULLS LAST
+"""

@@ -92,3 +92,36 @@ def sample_lines(staged: DataFrame, n: int = 100_000, seed: int = 42) -> DataFra
         candidates = scored
     ranked = with_row_number(candidates, [F.col("_score"), F.col("row_id")], "_pick")
     return ranked.filter(F.col("_pick") <= n).select(*staged.columns)
+
+
+# --- Reference SQL (DuckDB) over invoice_lines.
+
+STAGED_LINES_CTE = """
+staged AS (
+    SELECT row_number() OVER (ORDER BY loaded_at, source_file, source_row)::BIGINT AS row_id,
+           upper(invoice) AS invoice, upper(stock_code) AS stock_code, description, quantity, invoice_date,
+           price, customer_id, country
+    FROM invoice_lines
+)"""
+
+STAGE_INVOICE_LINES_SQL = f"WITH {STAGED_LINES_CTE}\nSELECT * FROM staged"
+
+GUEST_LINES_SQL = f"WITH {STAGED_LINES_CTE}\nSELECT * FROM staged WHERE customer_id IS NULL"
+
+PROFILE_INVOICE_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*)::BIGINT AS row_count, "
+    f"count({name})::BIGINT AS non_null_count, CAST(max({name}) AS VARCHAR) AS max_value FROM invoice_lines"
+    for name, kind in [
+        ("invoice", "string"),
+        ("stock_code", "string"),
+        ("description", "string"),
+        ("quantity", "int"),
+        ("invoice_date", "timestamp_ntz"),
+        ("price", "decimal(10,3)"),
+        ("customer_id", "bigint"),
+        ("country", "string"),
+        ("source_file", "string"),
+        ("source_row", "bigint"),
+        ("loaded_at", "timestamp_ntz"),
+    ]
+)
