@@ -14,6 +14,9 @@ from retailcycle.sources.tables import STAGED_COLUMNS
 #: Columns that give raw lines their load order.
 LOAD_ORDER = ("loaded_at", "source_file", "source_row")
 
+#: The remaining raw columns, used only to order rows tied on the load order.
+TIE_BREAK = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
+
 
 def standardize_codes(lines: DataFrame) -> DataFrame:
     """Upper-case invoice numbers and stock codes so that keys compare as plain strings."""
@@ -23,12 +26,15 @@ def standardize_codes(lines: DataFrame) -> DataFrame:
 def stage_invoice_lines(raw: DataFrame, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
     """Staged lines: standardised codes and ``row_id`` 1..N in load order.
 
-    Rows equal in every ordering column are exact copies, so which copy gets
-    which number does not change the table.  The numbering is distributed (see
+    Rows tied on the load order are ordered by their raw values, so the
+    numbering is the same on every run even when a source delivers two
+    different lines under one position; exact copies stay interchangeable.
+    The numbering is distributed (see
     :func:`retailcycle.operators.ranking.with_row_number`).
     """
-    numbered = with_row_number(standardize_codes(raw), [F.col(c).asc_nulls_first() for c in order], "row_id")
-    return numbered.select(*STAGED_COLUMNS)
+    keys = [F.col(c).asc_nulls_first() for c in (*order, *TIE_BREAK)]
+    numbered = with_row_number(raw, keys, "row_id")
+    return standardize_codes(numbered).select(*STAGED_COLUMNS)
 
 
 def guest_lines(staged: DataFrame) -> DataFrame:
@@ -98,7 +104,11 @@ def sample_lines(staged: DataFrame, n: int = 100_000, seed: int = 42) -> DataFra
 
 STAGED_LINES_CTE = """
 staged AS (
-    SELECT row_number() OVER (ORDER BY loaded_at, source_file, source_row)::BIGINT AS row_id,
+    SELECT row_number() OVER (
+               ORDER BY loaded_at NULLS FIRST, source_file NULLS FIRST, source_row NULLS FIRST,
+                        invoice NULLS FIRST, stock_code NULLS FIRST, description NULLS FIRST,
+                        quantity NULLS FIRST, invoice_date NULLS FIRST, price NULLS FIRST,
+                        customer_id NULLS FIRST, country NULLS FIRST)::BIGINT AS row_id,
            upper(invoice) AS invoice, upper(stock_code) AS stock_code, description, quantity, invoice_date,
            price, customer_id, country
     FROM invoice_lines

@@ -53,6 +53,7 @@ def compare(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bo
     expected = rows_of(expected_rel.fetchall())
     if got == expected:
         return True, f"{len(got)} rows"
-    missing = [r for r in expected if r not in got][:3]
-    extra = [r for r in got if r not in expected][:3]
+    got_set, expected_set = set(got), set(expected)
+    missing = [r for r in expected if r not in got_set][:3]
+    extra = [r for r in got if r not in expected_set][:3]
     return False, f"spark {len(got)} rows vs sql {len(expected)}; only in sql {missing}; only in spark {extra}"
