@@ -294,6 +294,34 @@ def churn_by_value(
     )
 
 
+def churn_by_country(
+    customers: DataFrame, orders: DataFrame, inactive_days: int = 90, as_of: _dt.datetime | None = None
+) -> DataFrame:
+    """Churn and retention rate of the ordering customers per country on file.
+
+    A customer listed under two countries counts in each; an ordering customer
+    missing from the customer table counts under a null country, so the totals
+    add up to every ordering customer.  Both sides are one row per customer
+    (or customer and country) before the join.
+    """
+    status = customer_churn_status(orders, inactive_days, as_of)
+    on_file = customers.filter(F.col("customer_id").isNotNull()).select("customer_id", "country").distinct()
+    counts = (
+        status.join(on_file, "customer_id", "left")
+        .groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("total_customers"),
+            F.count_if(F.col("churn_status") == CHURNED).alias("churn_customers"),
+        )
+    )
+    return counts.select(
+        "country",
+        "total_customers",
+        "churn_customers",
+        *churn_rates(F.col("churn_customers"), F.col("total_customers")),
+    )
+
+
 def revenue_band(value: Column, bounds: tuple[int, int, int] = (100, 500, 1000)) -> Column:
     """First-match revenue band; a missing value falls through to ``Very High Revenue``."""
     low, mid, high = bounds
@@ -603,6 +631,20 @@ SELECT customer_order_segment, t::BIGINT AS total_customers, k::BIGINT AS churn_
 FROM bands
 """
 
+CHURN_BY_COUNTRY_SQL = f"""
+WITH {CUSTOMER_STATUS_CTE},
+on_file AS (SELECT DISTINCT customer_id, country FROM buyers WHERE customer_id IS NOT NULL),
+counts AS (
+    SELECT f.country, count(*)::HUGEINT AS t, count(*) FILTER (WHERE s.churn_status = 'Churned')::HUGEINT AS k
+    FROM customer_status s LEFT JOIN on_file f ON f.customer_id = s.customer_id
+    GROUP BY f.country
+)
+SELECT country, t::BIGINT AS total_customers, k::BIGINT AS churn_customers,
+       ((2 * k * 10000000 + t) // (2 * t))::DOUBLE / 100000 AS churn_rate,
+       ((2 * (t - k) * 10000000 + t) // (2 * t))::DOUBLE / 100000 AS retention_rate
+FROM counts
+"""
+
 CUSTOMER_REVENUE_CTE = """
 order_revenue AS (
     SELECT order_id, sum(price * quantity) AS order_revenue FROM store_order_items GROUP BY order_id

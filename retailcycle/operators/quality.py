@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcycle.functions import starts_with_cancel_prefix
+from retailcycle.functions import half_up_ratio, starts_with_cancel_prefix
 from retailcycle.operators.ranking import with_rank_in_group
 from retailcycle.operators.staging import STAGED_LINES_CTE
 
@@ -111,6 +111,33 @@ def multi_country_customers(lines: DataFrame) -> DataFrame:
     )
 
 
+def cancellations_by_product(lines: DataFrame, prefix: str = "C") -> DataFrame:
+    """Per stock code with at least one cancelled line: its lines, cancelled lines,
+    units on cancelled lines (as a positive number) and the cancelled share of its
+    lines in percent, half away from zero to two decimals.
+
+    Codes are compared upper-cased, as staging standardises them.  One pass of
+    partial aggregation per code; no row numbering is needed.
+    """
+    cancelled = starts_with_cancel_prefix(F.col("invoice"), prefix)
+    per_code = (
+        lines.groupBy(F.upper("stock_code").alias("stock_code"))
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_if(cancelled).alias("cancelled_lines"),
+            F.sum(F.when(cancelled, F.abs(F.col("quantity").cast("bigint")))).alias("cancelled_units"),
+        )
+        .filter(F.col("cancelled_lines") > 0)
+    )
+    return per_code.select(
+        "stock_code",
+        "line_count",
+        "cancelled_lines",
+        F.col("cancelled_units").cast("bigint").alias("cancelled_units"),
+        half_up_ratio(F.col("cancelled_lines"), F.col("line_count"), scale=2).alias("cancelled_share"),
+    )
+
+
 def late_loaded_lines(lines: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per source workbook: lines, lines loaded more than ``late_hours`` after the sale, longest delay in days."""
     delay_us = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("loaded_at"))
@@ -190,6 +217,18 @@ FROM steps LEFT JOIN labelled ON labelled.step = steps.step
 GROUP BY steps.step
 """
 
+CANCELLATIONS_BY_PRODUCT_SQL = """
+WITH per_code AS (
+    SELECT upper(stock_code) AS stock_code, count(*)::HUGEINT AS t,
+           count(*) FILTER (WHERE upper(substr(invoice, 1, 1)) = 'C')::HUGEINT AS k,
+           sum(abs(quantity)) FILTER (WHERE upper(substr(invoice, 1, 1)) = 'C')::BIGINT AS cancelled_units
+    FROM invoice_lines GROUP BY upper(stock_code)
+)
+SELECT stock_code, t::BIGINT AS line_count, k::BIGINT AS cancelled_lines, cancelled_units,
+       ((2 * k * 10000 + t) // (2 * t))::DOUBLE / 100 AS cancelled_share
+FROM per_code WHERE k > 0
+"""
+
 DUPLICATE_LINES_SQL = f"""
 WITH {STAGED_LINES_CTE},
 numbered AS (

@@ -73,6 +73,10 @@ def duplicate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(_staged(spark, data_dir), quality.LINE_KEY)
 
 
+def cancellations_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cancellations_by_product(read_invoice_lines(spark, data_dir))
+
+
 def late_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_loaded_lines(read_invoice_lines(spark, data_dir))
 
@@ -309,6 +313,11 @@ def churned_revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.churned_revenue_histogram(churn.churned_customer_revenue(t.orders, t.items))
 
 
+def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return churn.churn_by_country(t.customers, t.orders)
+
+
 def product_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return churn.product_churn(t.products, t.orders, t.items)

@@ -112,3 +112,22 @@ def test_cohort_retention(store):
     cells = sorted((str(r[0]), r[1], r[2], float(r[-1])) for r in retention.collect())
     assert [c[:3] for c in cells] == [("2010-01", 0, 1), ("2010-01", 10, 1), ("2010-09", 0, 2)]
     assert all(c[3] == pytest.approx(100.0) for c in cells)
+
+
+def test_cancellations_by_product(spark):
+    staged = spark.createDataFrame(ROWS, STAGED_SCHEMA)
+    got = [r.asDict() for r in quality.cancellations_by_product(staged).collect()]
+    assert got == [
+        {"stock_code": "B2", "line_count": 3, "cancelled_lines": 1, "cancelled_units": 1, "cancelled_share": 33.33}
+    ]
+
+
+def test_churn_by_country_counts_every_listing_and_unlisted_buyers(spark, store):
+    # Customer 1 is listed twice under one country, customer 2 under two
+    # countries, and customer 3 (churned: 91 idle days) is not listed at all.
+    listed = spark.createDataFrame(
+        [(1, "France"), (1, "France"), (2, "Spain"), (2, "Portugal")], "customer_id bigint, country string"
+    )
+    rows = churn.churn_by_country(listed, store["orders"]).collect()
+    got = {r["country"]: (r["total_customers"], r["churn_customers"], r["churn_rate"]) for r in rows}
+    assert got == {"France": (1, 0, 0.0), "Spain": (1, 0, 0.0), "Portugal": (1, 0, 0.0), None: (1, 1, 100.0)}
