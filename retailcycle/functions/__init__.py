@@ -16,6 +16,7 @@ from retailcycle.functions.rounding import (
     revenue,
     thousands,
 )
+from retailcycle.functions.scalars import scalar_columns, with_scalars
 from retailcycle.functions.text import collated_min, starts_with_cancel_prefix
 
 __all__ = [
@@ -31,6 +32,8 @@ __all__ = [
     "money_sum",
     "month_label",
     "revenue",
+    "scalar_columns",
     "starts_with_cancel_prefix",
     "thousands",
+    "with_scalars",
 ]

@@ -23,6 +23,7 @@ from retailcycle.functions import (
     half_up_ratio,
     money_sum,
     revenue,
+    with_scalars,
 )
 from retailcycle.operators.ranking import with_ntile, with_previous
 
@@ -72,7 +73,7 @@ def customer_churn_status(
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_order_date"))
     )
-    return last.crossJoin(F.broadcast(end_of_data(orders, as_of))).select(
+    return with_scalars(last, end_of_data(orders, as_of)).select(
         "customer_id",
         "last_order_date",
         churn_status(F.col("last_order_date"), F.col("end_date"), inactive_days).alias("churn_status"),
@@ -91,7 +92,7 @@ def churn_rate(
     churned = customer_churn_status(orders, inactive_days, as_of).agg(
         F.count_if(F.col("churn_status") == CHURNED).alias("churn_customers")
     )
-    return total.crossJoin(churned).select(
+    return with_scalars(total, churned).select(
         "total_customers",
         "churn_customers",
         *churn_rates(F.col("churn_customers"), F.col("total_customers")),
@@ -230,7 +231,7 @@ def churn_by_order_count(
         orders.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("order_count"), F.max("order_date").alias("last_order_date"))
-        .crossJoin(F.broadcast(end_of_data(orders, as_of)))
+        .transform(lambda df: with_scalars(df, end_of_data(orders, as_of)))
     )
     churned = calendar_days("last_order_date", "end_date") > inactive_days
     counts = per_customer.groupBy(
@@ -281,7 +282,7 @@ def churn_by_value(
 ) -> DataFrame:
     """Churn and retention rate within each customer value tier."""
     orders = _until(orders, as_of)
-    tiers = customer_value_tiers(orders, items).crossJoin(F.broadcast(end_of_data(orders, as_of)))
+    tiers = with_scalars(customer_value_tiers(orders, items), end_of_data(orders, as_of))
     churned = calendar_days("last_order_date", "end_date") > inactive_days
     counts = tiers.groupBy("customer_value_segment").agg(
         F.count(F.lit(1)).alias("total_customers"), F.count_if(churned).alias("churn_customers")
@@ -344,7 +345,7 @@ def churned_customer_revenue(
 ) -> DataFrame:
     """Lifetime revenue and revenue band of each churned customer (activity = orders with items)."""
     orders = _until(orders, as_of)
-    rev = customer_revenue(orders, items).crossJoin(F.broadcast(end_of_data(orders, as_of)))
+    rev = with_scalars(customer_revenue(orders, items), end_of_data(orders, as_of))
     return rev.filter(calendar_days("last_order_date", "end_date") > inactive_days).select(
         "customer_id",
         "customer_revenue",
@@ -410,7 +411,7 @@ def early_warning_customers(
         orders.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_order_date"))
-        .crossJoin(F.broadcast(end_of_data(orders, as_of)))
+        .transform(lambda df: with_scalars(df, end_of_data(orders, as_of)))
     )
     idle = calendar_days("last_order_date", "end_date")
     return last.select("customer_id", "last_order_date", idle.alias("days_idle")).filter(
@@ -428,7 +429,7 @@ def second_purchase_targets(
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.max("order_date").alias("first_order_date"))
         .filter(F.col("_n") == 1)
-        .crossJoin(F.broadcast(end_of_data(orders, as_of)))
+        .transform(lambda df: with_scalars(df, end_of_data(orders, as_of)))
     )
     idle = calendar_days("first_order_date", "end_date")
     return single.filter(idle <= inactive_days).select(

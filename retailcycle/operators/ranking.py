@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailcycle.functions.scalars import with_scalars
 from retailcycle.sources.warehouse import checkpointed
 
 _PART = "_rc_part"
@@ -69,7 +70,7 @@ def with_ntile(df: DataFrame, order: Sequence[Column | str], tiles: int, name: s
     ranked = with_row_number(df, order, "_rc_rank")
     total = ranked.agg(F.count(F.lit(1)).alias("_rc_total"))
     return (
-        ranked.crossJoin(F.broadcast(total))
+        with_scalars(ranked, total)
         .withColumn(name, tile_of_rank(F.col("_rc_rank"), F.col("_rc_total"), tiles))
         .drop("_rc_rank", "_rc_total")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailcycle.functions import double_ratio, half_even_ratio_decimal, money_sum, thousands
+from retailcycle.functions import double_ratio, half_even_ratio_decimal, money_sum, thousands, with_scalars
 from retailcycle.operators import churn as _churn
 from retailcycle.operators import rfm as _rfm
 from retailcycle.operators import sales as _sales
@@ -63,7 +63,7 @@ def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
         return F.when(i >= bins, F.col("_hi_edge")).otherwise(F.col("_lo_edge") + i * F.col("_w"))
 
     guess = F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo_edge")) / F.col("_w")).cast("int") + 1, F.lit(1)), F.lit(bins))
-    placed = present.crossJoin(F.broadcast(stats)).withColumn("_g", guess)
+    placed = with_scalars(present, stats).withColumn("_g", guess)
     lower, upper = edge(F.col("_g") - 1), edge(F.col("_g"))
     placed = placed.withColumn(
         "bin",
@@ -73,9 +73,9 @@ def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
         .cast("int"),
     )
     counts = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("row_count"))
-    frame = stats.crossJoin(
-        values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    )
+    frame = with_scalars(
+        values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), stats
+    ).filter(F.col("_lo_edge").isNotNull())
     return (
         frame.join(counts, "bin", "left")
         .select(

@@ -17,7 +17,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcycle.functions import calendar_days, first_match_band, half_even_ratio_decimal, half_up_ratio, money_sum
+from retailcycle.functions import (
+    calendar_days,
+    first_match_band,
+    half_even_ratio_decimal,
+    half_up_ratio,
+    money_sum,
+    with_scalars,
+)
 from retailcycle.operators.churn import _until, end_of_data, order_revenue
 from retailcycle.operators.ranking import with_ntile
 
@@ -35,7 +42,7 @@ def rfm_metrics(orders: DataFrame, items: DataFrame, as_of: _dt.datetime | None
         F.count_distinct("order_id").alias("frequency"),
         money_sum(F.col("order_revenue")).alias("monetary"),
     )
-    return per_customer.crossJoin(F.broadcast(end_of_data(orders, as_of))).select(
+    return with_scalars(per_customer, end_of_data(orders, as_of)).select(
         "customer_id",
         calendar_days("_last", "end_date").alias("recency"),
         "frequency",
@@ -84,7 +91,7 @@ def rfm_summary(segments: DataFrame) -> DataFrame:
         money_sum(F.col("monetary")).alias("total_revenue"),
     )
     overall = per_segment.agg(money_sum(F.col("total_revenue")).alias("overall_revenue"))
-    return per_segment.crossJoin(overall).select(
+    return with_scalars(per_segment, overall).select(
         "rfm_segment",
         "number_of_customers",
         "total_revenue",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcycle.functions import first_match_band, half_up_ratio, money_sum, revenue
+from retailcycle.functions import first_match_band, half_up_ratio, money_sum, revenue, with_scalars
 from retailcycle.operators.churn import order_count_band, order_revenue, orders_per_listed_customer, rank_rows
 
 
@@ -20,9 +20,9 @@ def table_counts(customers: DataFrame, orders: DataFrame, products: DataFrame, i
     count = F.count(F.lit(1))
     return (
         customers.agg(count.alias("total_customers"))
-        .crossJoin(orders.agg(count.alias("total_orders")))
-        .crossJoin(products.agg(count.alias("total_products")))
-        .crossJoin(items.agg(count.alias("total_order_items")))
+        .transform(lambda df: with_scalars(df, orders.agg(count.alias("total_orders"))))
+        .transform(lambda df: with_scalars(df, products.agg(count.alias("total_products"))))
+        .transform(lambda df: with_scalars(df, items.agg(count.alias("total_order_items"))))
     )
 
 
@@ -225,7 +225,7 @@ def country_revenue(customers: DataFrame, orders: DataFrame, items: DataFrame) -
     )
     overall = per_country.agg(money_sum(F.col("country_revenue")).alias("_overall"))
     return (
-        per_country.crossJoin(overall)
+        with_scalars(per_country, overall)
         .select(
             "country",
             "number_of_customers",
