@@ -1,4 +1,4 @@
-"""Physical plans: no window that pulls all rows into one task, and no Python in the row path."""
+"""Physical plans: no window that pulls all rows into one task, no pairing join, and no Python in the row path."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from tests.test_reference_sql import CASES
 
 BATCH_QUERIES = sorted(n for n in CASES if not n.startswith("stream"))
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+# Joins that pair every row of one side with every row of the other.
+PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 # The only window without a partition clause runs over per-partition row counts,
 # one row per partition, to turn them into running offsets.
 PARTITION_SIZES_KEY = "_rc_part"
@@ -35,6 +37,7 @@ def test_plan_is_distributed_and_jvm_only(spark, data_root, name):
     run, _ = CASES[name]
     plan = _plan(run(spark, f"{data_root}/sf0.001"))
     assert not [n for n in PYTHON_NODES if n in plan], plan
+    assert not [n for n in PAIRING_JOINS if n in plan], plan
     bad = [s for s in _unpartitioned_windows(plan) if not s.startswith(PARTITION_SIZES_KEY)]
     # A leaderboard numbers the rows of its top-k limit, at most k rows.
     if "TakeOrderedAndProject" in plan or name in BOUNDED_REPORTS:
