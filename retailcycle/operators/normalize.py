@@ -36,10 +36,8 @@ def build_orders(clean: DataFrame) -> DataFrame:
 def build_order_items(clean: DataFrame, price_scale: int = 2) -> DataFrame:
     """One row per cleaned line, numbered by ``row_id``, price rounded to ``price_scale`` decimals.
 
-    Rounding is half away from zero.  A price that rounds to exactly zero is
-    replaced by the lowest non-null price of the same invoice and stock code,
-    so 0.001 comes back while 1.234 stays 1.230.  Only the few lines that round
-    to zero take part in the repair join.
+    Rounding is half away from zero; prices that round to zero are then
+    restored by :func:`repair_prices`.
     """
     rounded = F.round(F.col("price"), price_scale).cast("decimal(10,3)")
     items = with_row_number(clean, [F.col("row_id").asc()], "order_item_id").select(
@@ -49,6 +47,15 @@ def build_order_items(clean: DataFrame, price_scale: int = 2) -> DataFrame:
         "quantity",
         rounded.alias("price"),
     )
+    return repair_prices(items, clean)
+
+
+def repair_prices(items: DataFrame, clean: DataFrame) -> DataFrame:
+    """Replace an item price of exactly zero by the lowest non-null line price of its invoice and stock code.
+
+    So 0.001, rounded to 0.00, comes back while 1.234 stays 1.230.  Only the
+    few items priced zero take part in the repair join; the rest pass through.
+    """
     needs = items.filter(F.col("price") == 0)
     keys = needs.select(F.col("order_id").alias("_inv"), F.col("product_id").alias("_code")).distinct()
     same_key = F.col("invoice").eqNullSafe(F.col("_inv")) & F.col("stock_code").eqNullSafe(F.col("_code"))

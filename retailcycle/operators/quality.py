@@ -59,6 +59,30 @@ def first_of_key(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     return lines.groupBy(*keys).agg(F.min("row_id").alias("row_id")).select("row_id")
 
 
+def drop_guest_rows(lines: DataFrame) -> DataFrame:
+    """Rule 1 on its own: lines that carry a customer id."""
+    return lines.filter(F.col("customer_id").isNotNull())
+
+
+def drop_duplicate_rows(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Rule 2 on its own: the first line (lowest ``row_id``) of every key group.
+
+    Applied after :func:`drop_guest_rows` it keeps the same lines as the
+    ``duplicate`` label of :func:`label_cleaning_steps`.
+    """
+    return lines.join(first_of_key(lines, keys), "row_id", "left_semi")
+
+
+def drop_cancellations(lines: DataFrame, prefix: str = "C") -> DataFrame:
+    """Rule 3 on its own: lines whose invoice does not start with ``prefix`` in either case."""
+    return lines.filter(~starts_with_cancel_prefix(F.col("invoice"), prefix))
+
+
+def drop_nonpositive_prices(lines: DataFrame) -> DataFrame:
+    """Rule 4 on its own: lines whose price is positive or missing."""
+    return lines.filter(~F.coalesce(F.col("price") <= 0, F.lit(False)))
+
+
 def cleaning_step(
     customer: Column, is_first: Column, invoice: Column, price: Column, prefix: str = "C"
 ) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcycle.operators import churn, cohorts, normalize, quality, reports, rfm, sales, staging
-from retailcycle.sources.tables import StoreTables
+from retailcycle.sources.tables import StoreTables, read_csv
 from retailcycle.sources.warehouse import TableStore
 
 
@@ -141,5 +141,5 @@ def sales_exploration_report(tables: StoreTables, store: TableStore) -> DataFram
     spark = o.sparkSession
     for name, (df, order) in results.items():
         path = store.save_csv(df, name, order)
-        counts.append((name, spark.read.option("header", True).csv(path).count()))
+        counts.append((name, read_csv(spark, path).count()))
     return _summary(o.sparkSession, counts, "report")

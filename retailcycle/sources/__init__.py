@@ -5,6 +5,7 @@ from retailcycle.sources.tables import (
     STAGED_COLUMNS,
     SchemaMismatchError,
     StoreTables,
+    read_csv,
     read_declared,
     read_invoice_lines,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "STAGED_COLUMNS",
     "SchemaMismatchError",
     "StoreTables",
+    "read_csv",
     "read_declared",
     "read_invoice_lines",
 ]

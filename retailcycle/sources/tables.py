@@ -96,6 +96,17 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files, as the reports are written: double quotes escape quotes.
+
+    With ``schema`` the columns get those types; without it Spark infers them,
+    which costs an extra pass over the files.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

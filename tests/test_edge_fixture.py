@@ -131,3 +131,38 @@ def test_churn_by_country_counts_every_listing_and_unlisted_buyers(spark, store)
     rows = churn.churn_by_country(listed, store["orders"]).collect()
     got = {r["country"]: (r["total_customers"], r["churn_customers"], r["churn_rate"]) for r in rows}
     assert got == {"France": (1, 0, 0.0), "Spain": (1, 0, 0.0), "Portugal": (1, 0, 0.0), None: (1, 1, 100.0)}
+
+
+def test_cleaning_rules_one_by_one_equal_the_labelled_pass(spark, data_root):
+    from retailcycle.plans import runs
+
+    for folder in ("sf0.001", "odd"):
+        staged = runs.stage_invoice_lines(spark, f"{data_root}/{folder}")
+        chained = (
+            staged.transform(quality.drop_guest_rows)
+            .transform(quality.drop_duplicate_rows)
+            .transform(quality.drop_cancellations)
+            .transform(quality.drop_nonpositive_prices)
+        )
+        labelled = quality.clean_lines(quality.label_cleaning_steps(staged))
+        assert sorted(r["row_id"] for r in chained.select("row_id").collect()) == sorted(
+            r["row_id"] for r in labelled.select("row_id").collect()
+        )
+
+
+def test_repair_prices_restores_only_zero_prices(spark):
+    clean = spark.createDataFrame(
+        [
+            (1, "1004", "P3", Decimal("0.001")),
+            (2, "1004", "P3", Decimal("0.004")),
+            (3, "1004", "P4", Decimal("1.234")),
+            (4, "1005", "P5", Decimal("0.002")),
+        ],
+        "row_id bigint, invoice string, stock_code string, price decimal(10,3)",
+    )
+    items = spark.createDataFrame(
+        [(1, "1004", "P3", 1, Decimal("0.000")), (3, "1004", "P4", 1, Decimal("1.230")), (4, "1005", "P5", 1, None)],
+        "order_item_id bigint, order_id string, product_id string, quantity int, price decimal(10,3)",
+    )
+    got = {r["order_item_id"]: r["price"] for r in normalize.repair_prices(items, clean).collect()}
+    assert got == {1: Decimal("0.001"), 3: Decimal("1.230"), 4: None}

@@ -80,3 +80,16 @@ def test_daily_sales_stream_is_replay_safe(spark, data_root):
     got = daily.select("sale_date", "line_count", "units")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_read_csv_round_trips_quotes_and_types(spark, tmp_path):
+    from retailcycle.sources import read_csv
+
+    df = spark.createDataFrame([(1, 'say "hi", twice'), (2, None)], "n int, text string")
+    path = str(tmp_path / "report")
+    df.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+    inferred = read_csv(spark, path)
+    assert dict(inferred.dtypes)["n"] == "int"
+    assert sorted(tuple(r) for r in inferred.collect()) == [(1, 'say "hi", twice'), (2, None)]
+    declared = read_csv(spark, path, df.schema)
+    assert declared.schema == df.schema
