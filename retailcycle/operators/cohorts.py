@@ -110,6 +110,37 @@ def first_month_attrition(retention: DataFrame) -> DataFrame:
     )
 
 
+def monthly_new_customers(orders: DataFrame) -> DataFrame:
+    """Per ``yyyy-MM`` month of the order date: distinct ordering customers, how many
+    of them placed their first order that month, and how many were returning.
+
+    Both counts are two-stage aggregates (customer and month first, then the
+    month), so a customer with very many orders is reduced before the shuffle
+    by month; the join is on the month, one row per month on each side.
+    """
+    buying = orders.filter(F.col("customer_id").isNotNull())
+    active = (
+        buying.select(month_label("order_date").alias("order_month"), "customer_id")
+        .distinct()
+        .groupBy("order_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    new = (
+        buying.groupBy("customer_id")
+        .agg(F.min("order_date").alias("_first"))
+        .groupBy(month_label("_first").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("new_customers"))
+    )
+    joined = active.join(new, "order_month", "left")
+    new_count = F.coalesce(F.col("new_customers"), F.lit(0))
+    return joined.select(
+        "order_month",
+        "active_customers",
+        new_count.cast("bigint").alias("new_customers"),
+        (F.col("active_customers") - new_count).cast("bigint").alias("returning_customers"),
+    )
+
+
 def approx_monthly_active_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers and exact line count per ``yyyy-MM`` of invoice lines."""
     buying = lines.filter(F.col("customer_id").isNotNull())
@@ -126,6 +157,7 @@ __all__ = [
     "cohort_matrix",
     "cohort_retention",
     "first_month_attrition",
+    "monthly_new_customers",
 ]
 
 
@@ -181,3 +213,18 @@ SELECT cohort_month,
        (10000000 - max(rate_units) FILTER (WHERE month_number = 1))::DOUBLE / 100000 AS attrition_rate
 FROM cohort_retention GROUP BY cohort_month
 """
+
+MONTHLY_NEW_CUSTOMERS_SQL = """
+WITH buying AS (SELECT customer_id, order_date FROM store_orders WHERE customer_id IS NOT NULL),
+active AS (
+    SELECT strftime(order_date, '%Y-%m') AS order_month, count(DISTINCT customer_id)::BIGINT AS active_customers
+    FROM buying GROUP BY 1
+),
+new AS (
+    SELECT strftime(first_date, '%Y-%m') AS order_month, count(*)::BIGINT AS new_customers
+    FROM (SELECT customer_id, min(order_date) AS first_date FROM buying GROUP BY customer_id) GROUP BY 1
+)
+SELECT a.order_month, a.active_customers, coalesce(n.new_customers, 0)::BIGINT AS new_customers,
+       (a.active_customers - coalesce(n.new_customers, 0))::BIGINT AS returning_customers
+FROM active a LEFT JOIN new n ON n.order_month = a.order_month
+"""

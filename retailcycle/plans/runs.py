@@ -387,6 +387,10 @@ def first_month_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.first_month_attrition(cohort_retention(spark, data_dir))
 
 
+def monthly_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.monthly_new_customers(_tables(spark, data_dir).orders)
+
+
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.approx_cohort_retention(cohort_activity(spark, data_dir))
 

@@ -166,3 +166,9 @@ def test_repair_prices_restores_only_zero_prices(spark):
     )
     got = {r["order_item_id"]: r["price"] for r in normalize.repair_prices(items, clean).collect()}
     assert got == {1: Decimal("0.001"), 3: Decimal("1.230"), 4: None}
+
+
+def test_monthly_new_customers(store):
+    rows = cohorts.monthly_new_customers(store["orders"]).collect()
+    got = {r["order_month"]: (r["active_customers"], r["new_customers"], r["returning_customers"]) for r in rows}
+    assert got == {"2010-01": (1, 1, 0), "2010-02": (1, 0, 1), "2010-09": (2, 2, 0), "2010-12": (1, 0, 1)}
