@@ -15,6 +15,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from retailcycle.llm.tokens import ID_BYTES, encoder
 
 END_ID = b"\0" * ID_BYTES
+#: Size of a free place in the pool: fits nowhere.
+NO_PIECE = 1e9
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class _Packer:
     def __init__(self, limits: Limits, waiting: int, first_sequence: int) -> None:
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
         self.capacity = min(limits.tokens, limits.loss_tokens)
-        self.sizes = np.full((waiting, 3), np.inf)
+        self.sizes = np.full((3, waiting), NO_PIECE, np.float32)
         self.pieces: list[tuple | None] = [None] * waiting
         self.free = list(range(waiting))
         self.sequence = first_sequence
@@ -96,20 +98,20 @@ class _Packer:
             if not self.free:
                 self._fill()
             slot = self.free.pop()
-            self.pieces[slot], self.sizes[slot] = piece, (length, 1, loss)
+            self.pieces[slot], self.sizes[:, slot] = piece, (length, 1, loss)
 
     def _fill(self) -> None:
         """Fill one sequence from the pool."""
         room, chosen = self.limits.copy(), []
         while True:
-            fits = (self.sizes <= room).all(axis=1)
-            if not fits.any():
+            tokens, segments, loss = (size <= most for size, most in zip(self.sizes, room))
+            match = (room / self.limits**2).astype(np.float32) @ self.sizes
+            slot = int(np.where(tokens & segments & loss, match, -1).argmax())
+            if not (self.sizes[:, slot] <= room).all():
                 break
-            match = np.where(fits, np.where(fits[:, None], self.sizes, 0) @ (room / self.limits**2), -1)
-            slot = int(match.argmax())
-            room -= self.sizes[slot]
+            room -= self.sizes[:, slot]
             chosen.append(self.pieces[slot])
-            self.pieces[slot], self.sizes[slot] = None, np.inf
+            self.pieces[slot], self.sizes[:, slot] = None, NO_PIECE
             self.free.append(slot)
         self._close(chosen)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcycle.llm.packing import pack_sequences
+from retailcycle.llm.quality import judge_quality
 from retailcycle.llm.sharding import shard_of, text_bytes, write_shuffled_shards
 from retailcycle.llm.simhash import simhash_duplicates
 from retailcycle.llm.storage import new_folder
@@ -51,3 +52,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens; one row per piece with a checksum of its ids."""
     pieces = pack_sequences(table(spark, folder, "documents"), ranks_path())
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts, likelihood score and verdict of every document, trusted text being what is labelled good."""
+    trusted = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
+    return judge_quality(table(spark, folder, "documents"), trusted)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import cache
 
 import numpy as np
@@ -36,7 +37,7 @@ class Encoder(dict):
         return np.asarray(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(f" {word}")
+        ids = array("I", self._encoding.encode_ordinary(f" {word}")).tobytes()
         if len(word) <= self.longest_remembered:
             if len(self) >= self.remembered:
                 self.clear()
