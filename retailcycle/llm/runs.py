@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailcycle.llm.lines import drop_repeated_lines
 from retailcycle.llm.packing import pack_sequences
 from retailcycle.llm.quality import judge_quality
 from retailcycle.llm.sharding import shard_of, text_bytes, write_shuffled_shards
@@ -58,3 +59,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts, likelihood score and verdict of every document, trusted text being what is labelled good."""
     trusted = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
     return judge_quality(table(spark, folder, "documents"), trusted)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that resemble an earlier line of the corpus."""
+    return drop_repeated_lines(table(spark, folder, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -24,3 +24,15 @@ def positions(items: Column, run: int = 1) -> Column:
     """Where a run of ``run`` neighbouring items can start in an array, from 0."""
     last = F.size(items) - run
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def by_bucket(values: DataFrame, buckets: int) -> Column:
+    """The ``value`` of every ``bucket`` from 0 up to ``buckets`` as one array; null where there is none.
+
+    The array is a scalar subquery: computed once and sent to all tasks, so ``buckets``
+    bounds its size.  Spark allows none inside a lambda function.  Add it as a column and
+    use that column in a single expression, where Spark then puts the array itself.
+    """
+    every = values.sparkSession.range(buckets).select(F.col("id").alias("bucket")).join(values, "bucket", "left")
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "value")))
+    return every.agg(F.transform(entries, lambda entry: entry["value"])).scalar()
