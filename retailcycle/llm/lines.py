@@ -44,34 +44,44 @@ def line_tokens(line: str, rarity: Column) -> Column:
     return F.sort_array(F.transform(F.array_distinct(F.transform(words_of(line), lambda word: F.xxhash64(word))), ranked))
 
 
+def parity_bits(tokens: Column) -> Column:
+    """64 bits, each telling whether an odd number of tokens fell on it.  Sets differ in at least as many tokens as bits."""
+    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+
+
 def candidate_pairs(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of line texts that the prefix, length and positional filters let pass.
+    """Pairs ``a``, ``b`` of line texts that the prefix, length, positional and parity filters let pass.
 
     Two sets with the similarity share a word among the first ``n - ceil(similarity * n) + 1``
     of each.  At the first one they share, the words that follow must suffice for the
-    overlap that their sizes ask for.
+    overlap that their sizes ask for, and their parity bits must not prove more
+    differences than that overlap leaves.
     """
     prefix = lambda tokens: F.slice(tokens, 1, F.size(tokens) - F.ceil(F.size(tokens) * similarity - EPSILON).cast("int") + 1)
     sets = lines.select("text_key", "line", rarity.alias("rarity")).select(
         "text_key",
-        let(line_tokens("line", F.col("rarity")), lambda t: F.struct(F.size(t).alias("n"), prefix(t).alias("prefix"))).alias("set"),
+        let(line_tokens("line", F.col("rarity")), lambda t: F.struct(
+            F.size(t).alias("n"), parity_bits(t).alias("bits"), prefix(t).alias("prefix")
+        )).alias("set"),
     )
     # One exchange by token serves the removal of repeated lines and both sides of the join.
     rows = (
-        sets.select("text_key", "set.n", F.posexplode_outer("set.prefix").alias("position", "token"))
+        sets.select("text_key", "set.n", "set.bits", F.posexplode_outer("set.prefix").alias("position", "token"))
         .repartition("token")
         .distinct()
     )
-    side = lambda name: rows.select("token", F.struct("text_key", "n", "position").alias(name))
-    a, b = F.col("a"), F.col("b")
-    follow = F.least(a["n"] - a["position"], b["n"] - b["position"])
+    a, b = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("text_key", "n", "bits", "position"))) for side in "ab")
+    sizes = F.col("n_a") + F.col("n_b")
+    follow = F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
+    differences = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     return (
-        side("a")
-        .join(side("b"), "token")
-        .filter((a["n"] < b["n"]) | ((a["n"] == b["n"]) & (a["text_key"] < b["text_key"])))
-        .filter(a["n"] >= b["n"] * similarity - EPSILON)
-        .filter(enough(follow, a["n"] + b["n"], similarity))
-        .select(a["text_key"].alias("a"), b["text_key"].alias("b"))
+        a.join(b, "token")
+        .filter("n_a < n_b or (n_a = n_b and text_key_a < text_key_b)")
+        .filter(F.col("n_a") >= F.col("n_b") * similarity - EPSILON)
+        .filter(enough(follow, sizes, similarity))
+        .filter(enough((sizes - differences) / 2, sizes, similarity))
+        .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
         .distinct()
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions.scalars import with_scalars
-from retailcycle.llm.text import let, positions, words_of
+from retailcycle.llm.text import let, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Runs of letters and digits, and runs of everything else but white space.
@@ -14,7 +14,7 @@ UNITS = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
 
 def n_repeated_words(words: Column, window: int = 8) -> Column:
-    """How many words lie in runs of ``window`` words that the text holds twice or more, the first one included.
+    """How many words lie in runs of ``window`` words, a power of two, that the text holds twice or more, the first one included.
 
     Runs are compared by 64-bit hashes.  Only texts with a repeated run pay for the sort
     that finds where the runs are.
@@ -32,10 +32,15 @@ def n_repeated_words(words: Column, window: int = 8) -> Column:
             F.transform(s, lambda start, i: F.least(F.get(s, i + 1) - start, F.lit(window))), F.lit(0), lambda a, b: a + b
         ))
 
-    def hashed_runs(hashes: Column) -> Column:
-        return F.transform(positions(hashes, window), lambda i: F.xxhash64(*(hashes[i + k] for k in range(window))))
+    def hashed_runs(hashes: Column, length: int) -> Column:
+        """Hashes of the runs of ``window`` words, doubling the length of runs until it is reached."""
+        if length == window:
+            return F.slice(hashes, 1, F.greatest(F.size(hashes) - window + 1, F.lit(0)))
+        return let(
+            F.transform(hashes, lambda run, at: F.xxhash64(run, F.get(hashes, at + length))), lambda h: hashed_runs(h, 2 * length)
+        )
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: let(hashed_runs(hashes), covered))
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), lambda h: hashed_runs(h, 1)), covered)
 
 
 def text_counts(text: Column | str = "text") -> Column:
@@ -57,14 +62,15 @@ def text_counts(text: Column | str = "text") -> Column:
 
 
 def ngram_buckets(text: Column | str, buckets: int) -> Column:
-    """Hash buckets of all units of a text and of all pairs of neighbouring units.
+    """Hash buckets of all units of a text and of each unit with the next one, or with the end.
 
     Pairs of equal units share one bucket, so that stuttering text looks alike whatever it repeats.
     """
-    bucket = lambda *units: F.pmod(F.xxhash64(*units), F.lit(buckets)).cast("int")
+    bucket = lambda key: F.pmod(key, F.lit(buckets)).cast("int")
+    pair = lambda unit, following: F.when(unit == following, 0).otherwise(F.xxhash64(unit, following))
     units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNITS), F.lit(0))
-    return let(units, lambda u: F.concat(
-        F.transform(u, lambda unit: bucket(unit)), F.transform(positions(u, 2), lambda i: bucket(F.nullif(u[i], u[i + 1]), F.nullif(u[i + 1], u[i])))
+    return let(F.transform(units, lambda unit: F.xxhash64(unit)), lambda keys: F.concat(
+        F.transform(keys, bucket), F.transform(keys, lambda key, at: bucket(pair(key, F.get(keys, at + 1))))
     ))
 
 

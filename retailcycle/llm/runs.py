@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcycle.llm.lines import drop_repeated_lines
+from retailcycle.llm.mixing import mix_to_targets
+from retailcycle.llm.ngrams import score_texts
 from retailcycle.llm.packing import pack_sequences
 from retailcycle.llm.quality import judge_quality
 from retailcycle.llm.sharding import shard_of, text_bytes, write_shuffled_shards
@@ -64,3 +66,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that resemble an earlier line of the corpus."""
     return drop_repeated_lines(table(spark, folder, "documents"))
+
+
+#: Kinds of documents and the share of tokens that a training mix should give them.
+KIND_WEIGHTS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
+
+
+def kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """The kind of every labelled document: toxic, or else good or poor."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
+    return table(spark, folder, "labels").select("doc_id", kind.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, poor or toxic, and how often a mix of the wanted kinds takes it."""
+    mixed = mix_to_targets(table(spark, folder, "documents"), kinds(spark, folder), KIND_WEIGHTS)
+    return mixed.select("doc_id", "n_tokens", "posterior", "rate", "copies")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model of those whose ``doc_id`` has no checksum that leaves 2 by division by 7."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))

@@ -20,12 +20,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def positions(items: Column, run: int = 1) -> Column:
-    """Where a run of ``run`` neighbouring items can start in an array, from 0."""
-    last = F.size(items) - run
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-
-
 def by_bucket(values: DataFrame, buckets: int) -> Column:
     """The ``value`` of every ``bucket`` from 0 up to ``buckets`` as one array; null where there is none.
 

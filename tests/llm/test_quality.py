@@ -48,13 +48,13 @@ def test_log_ratios_follow_the_formula(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "a c c"), (2, "a c c"), (None, None)], "doc_id long, text string")
     size = 64
     grams = {r.doc_id: r.b for r in docs.select("doc_id", ngram_buckets("text", size).alias("b")).distinct().collect()}
-    assert [len(grams[key]) for key in (1, 2, None)] == [3, 5, 0]
+    assert [len(grams[key]) for key in (1, 2, None)] == [4, 6, 0]
     everything = Counter(grams[1] + 2 * grams[2])
     trusted = Counter(2 * grams[2])
     expected = [0.0] * size
     for b, n in everything.items():
-        share = n / 13
-        expected[b] = math.log((trusted[b] + size * share) / (10 + size) / share)
+        share = n / 16
+        expected[b] = math.log((trusted[b] + size * share) / (12 + size) / share)
     found = log_ratios(docs, docs.filter("doc_id = 2"), size, 10).first()[0]
     assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(found, expected, strict=True))
 
