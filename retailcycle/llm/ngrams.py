@@ -158,7 +158,7 @@ def build_filter(counts: DataFrame, most_bytes: int) -> CountFilter:
 
 
 def score_texts(
-    docs: DataFrame, prior: float = 64.0, pair_count: int = 2, most_bytes: int = 1 << 28, common_words: int = 1 << 20
+    docs: DataFrame, prior: float = 1024.0, pair_count: int = 2, most_bytes: int = 1 << 28, common_words: int = 1 << 20
 ) -> DataFrame:
     """Scores for every row of ``docs`` (``doc_id``, ``text``, ``held_out``), learned from the rows not held out.
 

@@ -18,6 +18,7 @@ from retailcycle.llm.quality import judge_quality
 from retailcycle.llm.sharding import shard_of, text_bytes, write_shuffled_shards
 from retailcycle.llm.simhash import simhash_duplicates
 from retailcycle.llm.storage import new_folder
+from retailcycle.llm.urls import Rule
 
 SHARDS = 40
 
@@ -89,3 +90,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+
+
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]

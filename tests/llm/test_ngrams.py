@@ -51,7 +51,7 @@ def test_model_beats_single_words_on_held_out_text_with_order(spark):
     rng = random.Random(7)
     phrases = [" ".join(f"p{i}x{j}" for j in range(6)) for i in range(200)]
     rows = [(i, " ".join(rng.choices(phrases, k=20)), i % 4 == 0) for i in range(400)]
-    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).filter("held_out").collect()
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), prior=4.0).filter("held_out").collect()
     assert sum(row.score for row in found) > 0.6 * sum(row.base_score for row in found)
 
 
