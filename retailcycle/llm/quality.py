@@ -12,6 +12,8 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Runs of letters and digits, and runs of everything else but white space.
 UNITS = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 def n_repeated_words(words: Column, window: int = 8) -> Column:
     """How many words lie in runs of ``window`` words, a power of two, that the text holds twice or more, the first one included.
@@ -111,7 +113,7 @@ def judge_quality(
     max_repeated: float = 0.3,
     buckets: int = 1 << 16,
 ) -> DataFrame:
-    """Counts, likelihood score and verdict for every row of ``docs``.
+    """``docs`` with counts, likelihood score and verdict for every row; columns with their names are replaced.
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or with more than the
     share ``max_repeated`` of their words in repeated runs.  ``score`` is the mean log ratio
@@ -128,8 +130,14 @@ def judge_quality(
         lambda total, b: total + F.col("log_ratios")[b],
         lambda total: total / F.greatest(F.size(found), F.lit(1)),
     ))
+    docs = docs.drop(*COUNTS, "base_failed", "score", "kept")
     # The ratios are read in one expression only, so that Spark puts them there instead of copying them into each row.
-    scored = with_scalars(docs.select("doc_id", "text"), log_ratios(docs, trusted, buckets))
-    counted = scored.select("doc_id", text_counts().alias("counts"), score.alias("score")).select("doc_id", "counts.*", "score")
+    scored = with_scalars(docs, log_ratios(docs.select("doc_id", "text"), trusted, buckets))
+    counted = scored.select(*docs.columns, text_counts().alias("_counts"), score.alias("score"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    return (
+        counted.withColumns({name: F.col("_counts")[name] for name in COUNTS})
+        .drop("_counts")
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    )

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from retailcycle.llm.lines import drop_repeated_lines
 from retailcycle.llm.mixing import mix_to_targets
+from retailcycle.llm.neighbours import near_duplicate_vectors
 from retailcycle.llm.ngrams import score_texts
 from retailcycle.llm.packing import pack_sequences
 from retailcycle.llm.quality import judge_quality
 from retailcycle.llm.sharding import shard_of, text_bytes, write_shuffled_shards
 from retailcycle.llm.simhash import simhash_duplicates
 from retailcycle.llm.storage import new_folder
+from retailcycle.llm.token_trees import personal_data_edits, with_edited_text, with_token_tree
 from retailcycle.llm.urls import Rule
 
 SHARDS = 40
@@ -60,8 +62,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts, likelihood score and verdict of every document, trusted text being what is labelled good."""
-    trusted = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
-    return judge_quality(table(spark, folder, "documents"), trusted)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return judge_quality(docs, trusted_documents(spark, folder)).drop("text")
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents labelled good and not toxic."""
+    return table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +99,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
 
 
+def edited_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document before and after personal data is masked, the second count by re-encoding edits only."""
+    docs = with_token_tree(table(spark, folder, "documents").select("doc_id", "text"), ranks_path())
+    edits = docs.withColumn("tokens_before", F.col("n_tokens")).withColumn("edits", personal_data_edits("text"))
+    return with_edited_text(edits, ranks_path()).select(
+        "doc_id", "tokens_before", F.size("edits").alias("n_edits"), F.col("n_tokens").alias("tokens_after"), "encoded_chars"
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings that share a label."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
 URL_RULES = [
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
