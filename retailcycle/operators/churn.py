@@ -159,13 +159,15 @@ def purchase_intervals(orders: DataFrame) -> DataFrame:
 
 
 def _gap_totals(orders: DataFrame) -> DataFrame:
-    return (
-        purchase_intervals(orders)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("days_between_orders").alias("gap_days"),
-            F.count(F.lit(1)).alias("gap_count"),
-        )
+    """Days and number of gaps between orders of every repeat buyer.
+
+    A customer's gaps add up to the days from first to last order, so one aggregate gives them.
+    """
+    spans = orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), (F.count(F.lit(1)) - 1).alias("gap_count")
+    )
+    return spans.filter("gap_count > 0").select(
+        "customer_id", calendar_days("_first", "_last").cast("bigint").alias("gap_days"), "gap_count"
     )
 
 

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcycle.functions import elapsed_months, half_up_ratio, month_label
+from retailcycle.functions import elapsed_months, half_up_ratio, money_sum, month_label
+from retailcycle.operators.churn import order_revenue
 
 DEFAULT_MONTHS = tuple(range(25))
 
@@ -161,6 +162,18 @@ __all__ = [
 ]
 
 
+def lifetime_value_by_cohort(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Size, revenue and mean lifetime revenue of the customers who first ordered in each month."""
+    buying = orders.filter(F.col("customer_id").isNotNull())
+    customers = buying.join(order_revenue(items), "order_id", "left").groupBy("customer_id").agg(
+        month_label(F.min("order_date")).alias("cohort_month"), F.sum("order_revenue").alias("_revenue")
+    )
+    totals = customers.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("cohort_size"), money_sum(F.coalesce("_revenue", F.lit(0))).alias("total_revenue")
+    )
+    return totals.withColumn("mean_revenue", F.col("total_revenue").cast("double") / F.col("cohort_size"))
+
+
 # --- Reference SQL (DuckDB) over store_orders and invoice_lines.
 
 COHORT_ACTIVITY_CTE = """
@@ -228,3 +241,14 @@ SELECT a.order_month, a.active_customers, coalesce(n.new_customers, 0)::BIGINT A
        (a.active_customers - coalesce(n.new_customers, 0))::BIGINT AS returning_customers
 FROM active a LEFT JOIN new n ON n.order_month = a.order_month
 """
+
+LIFETIME_VALUE_BY_COHORT_SQL = """
+WITH customers AS (
+    SELECT o.customer_id, strftime(min(o.order_date), '%Y-%m') AS cohort_month, sum(i.price * i.quantity) AS revenue
+    FROM store_orders o LEFT JOIN store_order_items i ON i.order_id = o.order_id
+    WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id
+)
+SELECT cohort_month, count(*)::BIGINT AS cohort_size, CAST(sum(coalesce(revenue, 0)) AS DECIMAL(38,3)) AS total_revenue,
+       CAST(sum(coalesce(revenue, 0)) AS DOUBLE) / count(*) AS mean_revenue
+FROM customers GROUP BY cohort_month
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from retailcycle.functions import half_up_ratio, starts_with_cancel_prefix
 from retailcycle.operators.ranking import with_rank_in_group
-from retailcycle.operators.staging import STAGED_LINES_CTE
+from retailcycle.operators.staging import STAGED_LINES_CTE, standardize_codes
 
 LINE_KEY = ("invoice", "stock_code", "quantity", "price")
 CLEANING_STEPS = ("guest", "duplicate", "cancelled", "bad_price", "kept")
@@ -112,10 +112,32 @@ def clean_lines(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("step") == "kept").drop("step")
 
 
-def cleaning_audit(labelled: DataFrame) -> DataFrame:
-    """Lines per cleaning step; all five steps appear, with 0 where nothing was removed."""
-    counts = labelled.groupBy("step").agg(F.count(F.lit(1)).alias("_n"))
-    steps = labelled.sparkSession.createDataFrame([(s,) for s in CLEANING_STEPS], "step string")
+def clean_unnumbered_lines(raw: DataFrame, order: Sequence[str], keys: Sequence[str] = LINE_KEY) -> DataFrame:
+    """The lines that cleaning keeps of raw ones, without row ids: for results that need no numbering.
+
+    The first line of a key is the smallest by ``order``, which names all raw columns, so
+    one aggregate finds it and no global sort is needed.
+    """
+    buying = drop_guest_rows(standardize_codes(raw.withColumn("_line", F.struct(*order))))
+    firsts = buying.groupBy(*keys).agg(F.min("_line").alias("_line")).select("_line.*")
+    return drop_nonpositive_prices(drop_cancellations(standardize_codes(firsts)))
+
+
+def cleaning_audit(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Lines per cleaning step; all five steps appear, with 0 where nothing was removed.
+
+    Lines of one key share invoice and price, so the rule that removes the first of them
+    follows from the key and counting lines per key is enough.
+    """
+    per_key = lines.groupBy(F.col("customer_id").isNull().alias("_guest"), *keys).agg(F.count(F.lit(1)).alias("_lines"))
+    customer = F.when(~F.col("_guest"), 1)
+    first = cleaning_step(customer, F.lit(True), F.col("invoice"), F.col("price"))
+    counted = per_key.select(F.explode(F.array(
+        F.struct(first.alias("step"), F.when(F.col("_guest"), F.col("_lines")).otherwise(1).alias("n")),
+        F.struct(F.lit("duplicate").alias("step"), F.when(F.col("_guest"), 0).otherwise(F.col("_lines") - 1).alias("n")),
+    )).alias("_c"))
+    counts = counted.groupBy("_c.step").agg(F.sum("_c.n").alias("_n"))
+    steps = lines.sparkSession.createDataFrame([(s,) for s in CLEANING_STEPS], "step string")
     return steps.join(counts, "step", "left").select(
         "step", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("row_count")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcycle.functions import (
@@ -110,6 +110,18 @@ def rfm_revenue_share(summary: DataFrame) -> DataFrame:
     )
 
 
+def rfm_segment_ranking(summary: DataFrame) -> DataFrame:
+    """Segments with their positions by number of customers and by revenue share, highest first."""
+    name = F.col("rfm_segment").asc_nulls_first()
+    by_size = Window.orderBy(F.col("number_of_customers").desc(), name)
+    by_revenue = Window.orderBy(F.col("revenue_percentage").desc_nulls_last(), name)
+    return summary.select(
+        *summary.columns,
+        F.row_number().over(by_size).alias("size_position"),
+        F.row_number().over(by_revenue).alias("revenue_position"),
+    )
+
+
 # --- Reference SQL (DuckDB) over store_orders and store_order_items.
 
 RFM_METRICS_CTE = """
@@ -165,6 +177,12 @@ SELECT rfm_segment, number_of_customers, total_revenue, overall_revenue,
 FROM scaled
 """
 
+RFM_SEGMENT_RANKING_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY number_of_customers DESC, rfm_segment)::INTEGER AS size_position,
+       row_number() OVER (ORDER BY revenue_percentage DESC NULLS LAST, rfm_segment)::INTEGER AS revenue_position
+FROM ({RFM_SUMMARY_SQL})
+"""
+
 RFM_REVENUE_SHARE_SQL = f"""
 WITH {RFM_METRICS_CTE},
 scaled AS (SELECT rfm_segment, abs(total_revenue * 1000)::HUGEINT * 1000 AS n, abs(overall_revenue * 1000)::HUGEINT AS d,

@@ -143,6 +143,19 @@ def top_products_by_revenue(products: DataFrame, items: DataFrame, n: int = 5) -
     )
 
 
+def top_products_by_units(products: DataFrame, items: DataFrame, n: int = 5) -> DataFrame:
+    """Leaderboard of the ``n`` products with the most units sold, with ``position``."""
+    return rank_rows(
+        product_sales(products, items),
+        [
+            F.col("quantity_sold").desc_nulls_last(),
+            F.col("product_id").asc_nulls_first(),
+            F.col("product_name").asc_nulls_first(),
+        ],
+        n,
+    )
+
+
 def order_values(items: DataFrame) -> DataFrame:
     """``order_id, order_value``: revenue of every order id found in the items."""
     return order_revenue(items).withColumnRenamed("order_revenue", "order_value")
@@ -361,6 +374,13 @@ SELECT row_number() OVER (ORDER BY total_revenue_generated DESC NULLS LAST, prod
 FROM product_sales ORDER BY position LIMIT 5
 """
 
+TOP_PRODUCTS_BY_UNITS_SQL = f"""
+WITH {PRODUCT_SALES_CTE}
+SELECT row_number() OVER (ORDER BY quantity_sold DESC NULLS LAST, product_id ASC NULLS FIRST,
+                                   product_name ASC NULLS FIRST)::INTEGER AS position, *
+FROM product_sales ORDER BY position LIMIT 5
+"""
+
 ORDER_VALUES_SQL = """
 SELECT order_id, CAST(sum(price * quantity) AS DECIMAL(38,3)) AS order_value FROM store_order_items GROUP BY order_id
 """

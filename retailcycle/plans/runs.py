@@ -30,6 +30,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_lines(quality.label_cleaning_steps(_staged(spark, data_dir)))
 
 
+def _clean_unnumbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    order = (*staging.LOAD_ORDER, *staging.TIE_BREAK)
+    return quality.clean_unnumbered_lines(read_invoice_lines(spark, data_dir), order)
+
+
 # --- invoice lines: staging, quality, cleaning, normalisation -------------------------
 
 
@@ -46,7 +51,7 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.cleaning_audit(quality.label_cleaning_steps(_staged(spark, data_dir)))
+    return quality.cleaning_audit(staging.standardize_codes(read_invoice_lines(spark, data_dir)))
 
 
 def profile_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_keys(_staged(spark, data_dir), quality.LINE_KEY)
+    return quality.duplicate_keys(staging.standardize_codes(read_invoice_lines(spark, data_dir)), quality.LINE_KEY)
 
 
 def cancellations_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +87,15 @@ def late_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.build_customers(_clean(spark, data_dir))
+    return normalize.build_customers(_clean_unnumbered(spark, data_dir))
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.build_products(_clean(spark, data_dir))
+    return normalize.build_products(_clean_unnumbered(spark, data_dir))
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.build_orders(_clean(spark, data_dir))
+    return normalize.build_orders(_clean_unnumbered(spark, data_dir))
 
 
 def build_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +190,20 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products_by_revenue(t.products, t.items)
 
 
+def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sales.top_products_by_units(t.products, t.items)
+
+
+def rfm_segment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_segment_ranking(rfm_summary(spark, data_dir))
+
+
+def customer_lifetime_value_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return cohorts.lifetime_value_by_cohort(t.orders, t.items)
+
+
 def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.order_values(_tables(spark, data_dir).items)
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from retailcycle.plans import runs
 from tests.test_reference_sql import CASES
 
 BATCH_QUERIES = sorted(n for n in CASES if not n.startswith("stream"))
@@ -16,8 +17,8 @@ PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 # one row per partition, to turn them into running offsets.
 PARTITION_SIZES_KEY = "_rc_part"
 # Reports whose window runs over a table of a small, bounded size: four
-# order-count bands, one row per calendar month, or the top five countries.
-BOUNDED_REPORTS = {"churn_segment_ranking", "monthly_seasonality", "top_country_share"}
+# order-count bands, five customer segments, one row per calendar month, or the top five countries.
+BOUNDED_REPORTS = {"churn_segment_ranking", "rfm_segment_ranking", "monthly_seasonality", "top_country_share"}
 
 
 def _plan(df) -> str:
@@ -54,3 +55,10 @@ def test_scan_prunes_columns(spark, data_root):
     for cols in scans:
         assert "order_id" not in cols or "customer_id" in cols
         assert cols.count(",") <= 2
+
+
+@pytest.mark.parametrize("name", ["cleaning_audit", "duplicate_line_keys", "build_customers", "build_products", "build_orders", "customer_cadence"])
+def test_no_global_sort_where_no_numbering_is_needed(spark, data_root, name):
+    run = getattr(runs, name)
+    plan = _plan(run(spark, f"{data_root}/sf0.001"))
+    assert "rangepartitioning" not in plan and "Scan ExistingRDD[_rc" not in plan

@@ -82,6 +82,28 @@ def test_daily_sales_stream_is_replay_safe(spark, data_root):
     assert got.exceptAll(want).count() == 0
 
 
+def test_table_of_part_files_with_the_older_half_delivered_last(spark, data_root, tmp_path):
+    lines, early, late, _ = _split_by_load_time(spark, data_root, None)
+    table = str(tmp_path / "invoice_lines.parquet")
+    late.repartition(3).write.parquet(table)
+    assert ingest.stream_invoice_lines_run(spark, str(tmp_path)).count() == late.distinct().count()
+    early.repartition(2).write.mode("append").parquet(table)
+    found = ingest.stream_invoice_lines_run(spark, str(tmp_path))
+    assert found.count() == lines.distinct().count() and found.exceptAll(lines.distinct()).count() == 0
+
+
+def test_status_table_is_written_and_goes_on_after_a_stop(spark, data_root, tmp_path):
+    _, early, late, _ = _split_by_load_time(spark, data_root, None)
+    table = str(tmp_path / "invoice_lines.parquet")
+    for part in (late, early):
+        part.coalesce(1).write.mode("append").parquet(table)
+        found = ingest.streaming_customer_status_run(spark, str(tmp_path))
+    buying = spark.read.parquet(table).filter("customer_id is not null and not startswith(upper(coalesce(invoice, '')), 'C')")
+    last = buying.groupBy("customer_id").agg(F.max("invoice_date").alias("last_invoice_date"))
+    assert found.count() == last.count()
+    assert found.select("customer_id", "last_invoice_date").exceptAll(last).count() == 0
+
+
 def test_read_csv_round_trips_quotes_and_types(spark, tmp_path):
     from retailcycle.sources import read_csv
 
