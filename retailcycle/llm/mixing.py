@@ -31,8 +31,10 @@ def with_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], labe
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(labelled_rows)
     )
-    words = docs.withColumn("_words", words_of("text")).withColumn("n_tokens", F.size("_words").cast("long"))
-    known = words.select("doc_id", "_words").join(F.broadcast(chosen), "doc_id")
+    counted = lambda texts: texts.withColumn("_words", words_of("text"))
+    words = counted(docs).withColumn("n_tokens", F.size("_words").cast("long"))
+    # Written once, as training reads the labelled texts several times.
+    known = counted(saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts"))
     if known.select("_domain").distinct().count() < 2:
         return words.withColumn("posterior", F.array(*[F.lit(1 / len(domains))] * len(domains))).drop("_words")
     model = Pipeline(stages=[
@@ -101,9 +103,10 @@ def mix_to_targets(
     copies.  Input columns with the names of the new ones are replaced.
     """
     docs = docs.drop("n_tokens", "posterior", "rate", "copies")
-    scored = with_posteriors(docs, labels, list(weights))
+    # Written once: otherwise every use of a posterior would run the classifier again.
+    scored = saved(with_posteriors(docs, labels, list(weights)), "posteriors")
     shares = [weight / sum(weights.values()) for weight in weights.values()]
-    steps = fit_steps(saved(scored.select("n_tokens", "posterior"), "posteriors"), shares, budget, rounds, pull)
+    steps = fit_steps(scored.select("n_tokens", "posterior"), shares, budget, rounds, pull)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     rated = scored.withColumn("rate", rate_after(steps, budget))
     return rated.withColumn("copies", F.floor(F.col("rate") + chance))
