@@ -20,7 +20,9 @@ from retailcycle.llm.storage import saved
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs, runs.trusted_documents(spark, folder)).filter("kept").select(*docs.columns)
+    # Written before the filter, which would otherwise work out every score a second time.
+    judged = saved(judge_quality(docs, runs.trusted_documents(spark, folder)), "judged")
+    return judged.filter("kept").select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
