@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.llm.storage import saved
 from retailcycle.llm.text import by_bucket, let, words_of
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
+#: More different lines than this at one word of their prefixes make a crowd.
+CROWD = 200
 #: A line with at least five words.
 FIVE_WORDS = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){4}[^\x20\x09-\x0D]"
 #: Allowance for rounding in comparisons with the similarity.
 EPSILON = 1e-9
 
 
-def bucket_of(key: Column | str) -> Column:
-    return F.pmod(key, F.lit(BUCKETS))
-
-
 def long_lines(docs: DataFrame) -> DataFrame:
     """Every line of five words or more: its ``text_key``, place ``at`` and ``line``."""
-    rows = docs.select(
-        "doc_id", document_key().alias("document"), F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
-    ).filter(F.col("line").rlike(FIVE_WORDS))
-    return rows.select(F.xxhash64("line").alias("text_key"), F.struct("doc_id", "document", "number").alias("at"), "line")
+    # The key is taken before the text is split, not once more for each of its lines.
+    keyed = docs.select("doc_id", document_key().alias("document"), "text")
+    rows = keyed.select("doc_id", "document", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    return rows.filter(F.col("line").rlike(FIVE_WORDS)).select(
+        F.xxhash64("line").alias("text_key"), F.struct("doc_id", "document", "number").alias("at"), "line"
+    )
 
 
 def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def word_rarity(docs: DataFrame) -> DataFrame:
-    """``bucket`` of words and ``value``, the binary logarithm of how many documents use one of them."""
-    used = F.array_distinct(F.transform(words_of("text"), lambda word: bucket_of(F.xxhash64(word))))
-    counts = docs.select(F.explode_outer(used).alias("bucket")).groupBy("bucket").agg(F.count("bucket").alias("n"))
-    return counts.select("bucket", F.floor(F.log2(F.greatest("n", F.lit(1)))).cast("int").alias("value"))
+def line_words(line: str) -> Column:
+    """Words of a line.  Most lines hold no white space but spaces, at which Spark splits without a pattern."""
+    other = reduce(or_, (F.contains(F.col(line), F.lit(space)) for space in "\t\v\f\r"))
+    return F.when(other, words_of(line)).otherwise(F.array_remove(F.split(line, " "), ""))
+
+
+def bucket_of(key: Column) -> Column:
+    return key.bitwiseAND(BUCKETS - 1).cast("int")
+
+
+def word_rarity(lines: DataFrame) -> DataFrame:
+    """``bucket`` of words and ``value``, the binary logarithm of how often ``lines`` use one of them, in the top 6 bits."""
+    words = lines.select(F.explode(line_words("line")).alias("word"))
+    counts = words.groupBy(bucket_of(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
+    return counts.select("bucket", F.shiftleft(F.floor(F.log2("n")).cast("long"), 58).alias("value"))
 
 
 def line_tokens(line: str, rarity: Column) -> Column:
     """Distinct words of a line as numbers that sort by rarity: its logarithm, then 58 bits of a hash."""
-    ranked = lambda key: F.shiftleft(F.get(rarity, bucket_of(key)).cast("long"), 58).bitwiseOR(F.shiftrightunsigned(key, 6))
-    return F.sort_array(F.transform(F.array_distinct(F.transform(words_of(line), lambda word: F.xxhash64(word))), ranked))
+    # Without nulls, Spark sorts plain numbers instead of objects.
+    ranked = lambda key: F.coalesce(F.get(rarity, bucket_of(key)), F.lit(0).cast("long")).bitwiseOR(F.shiftrightunsigned(key, 6))
+    return F.sort_array(F.transform(F.array_distinct(F.transform(line_words(line), lambda word: F.xxhash64(word))), ranked))
 
 
 def parity_bits(tokens: Column) -> Column:
@@ -50,39 +64,39 @@ def parity_bits(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
 
 
-def candidate_pairs(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of line texts that the prefix, length, positional and parity filters let pass.
+def line_prefixes(lines: DataFrame, similarity: float) -> DataFrame:
+    """One row per different line: ``text_key``, its number ``n`` of words, their parity ``bits`` and the ``prefix``.
 
-    Two sets with the similarity share a word among the first ``n - ceil(similarity * n) + 1``
-    of each.  At the first one they share, the words that follow must suffice for the
-    overlap that their sizes ask for, and their parity bits must not prove more
-    differences than that overlap leaves.
+    Two sets with the similarity share a word among the rarest ``n - ceil(similarity * n) + 1`` of each.
     """
     prefix = lambda tokens: F.slice(tokens, 1, F.size(tokens) - F.ceil(F.size(tokens) * similarity - EPSILON).cast("int") + 1)
-    sets = lines.select("text_key", "line", rarity.alias("rarity")).select(
+    sets = lines.select("text_key", "line", by_bucket(word_rarity(lines), BUCKETS).alias("rarity")).select(
         "text_key",
         let(line_tokens("line", F.col("rarity")), lambda t: F.struct(
             F.size(t).alias("n"), parity_bits(t).alias("bits"), prefix(t).alias("prefix")
         )).alias("set"),
     )
-    # One exchange by token serves the removal of repeated lines and both sides of the join.
-    rows = (
-        sets.select("text_key", "set.n", "set.bits", F.posexplode_outer("set.prefix").alias("position", "token"))
-        .repartition("token")
-        .distinct()
-    )
-    a, b = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("text_key", "n", "bits", "position"))) for side in "ab")
+    return sets.dropDuplicates(["text_key"]).select("text_key", "set.*")
+
+
+def sided(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` with ``_side`` after every name but ``token``."""
+    return rows.select("token", *(F.col(name).alias(f"{name}_{side}") for name in rows.columns if name != "token"))
+
+
+def may_be_similar(similarity: float) -> Column:
+    """Whether the length, positional and parity filters let a pair pass that shares a word of its prefixes.
+
+    At the first such word, the words that follow must suffice for the overlap that the
+    sizes ask for, and the parity bits must not prove more differences than that leaves.
+    """
     sizes = F.col("n_a") + F.col("n_b")
     follow = F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
     differences = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     return (
-        a.join(b, "token")
-        .filter("n_a < n_b or (n_a = n_b and text_key_a < text_key_b)")
-        .filter(F.col("n_a") >= F.col("n_b") * similarity - EPSILON)
-        .filter(enough(follow, sizes, similarity))
-        .filter(enough((sizes - differences) / 2, sizes, similarity))
-        .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
-        .distinct()
+        (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * similarity - EPSILON)
+        & enough(follow, sizes, similarity)
+        & enough((sizes - differences) / 2, sizes, similarity)
     )
 
 
@@ -91,26 +105,59 @@ def enough(overlap: Column, sizes: Column, similarity: float) -> Column:
     return overlap * (1 + similarity) >= sizes * similarity - EPSILON
 
 
-def similar_lines(docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys of different line texts whose word sets have the Jaccard similarity."""
-    lines = long_lines(docs)
-    pairs = saved(candidate_pairs(lines, by_bucket(word_rarity(docs), BUCKETS), similarity), "line-candidates")
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("text_key"))
-    # Only lines in some pair are shuffled again to be verified.
-    wanted = by_bucket(keys.select(bucket_of("text_key").alias("bucket"), F.lit(1).alias("value")).distinct(), BUCKETS)
-    words = F.array_distinct(F.transform(words_of("line"), lambda word: F.xxhash64(word)))
-    sets = (
-        lines.withColumn("wanted", wanted)
-        .filter(F.get("wanted", bucket_of("text_key")) == 1)
-        .select("text_key", words.alias("words"))
-        .dropDuplicates(["text_key"])
-    )
-    sets = saved(sets, "line-words")
+def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity."""
+    keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "line-keys")
+    words = F.array_distinct(F.transform(line_words("line"), lambda word: F.xxhash64(word)))
+    # Only lines in some pair are shuffled to be verified.
+    wanted = lines.select("text_key", "line").join(keys, "text_key", "left_semi")
+    sets = saved(wanted.dropDuplicates(["text_key"]).select("text_key", words.alias("words")), "line-words")
     joined = pairs.join(sets.toDF("a", "words_a"), "a").join(sets.toDF("b", "words_b"), "b")
     overlap = F.size(F.array_intersect("words_a", "words_b"))
     return joined.filter(enough(overlap, F.size("words_a") + F.size("words_b"), similarity)).select("a", "b")
 
 
+def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line ``a`` and a similar, earlier line ``b``, the first one at some crowded word of their prefixes."""
+    crowded = rows.groupBy("token").count().filter(F.col("count") > CROWD).select("token")
+    crowds = saved(rows.join(crowded, "token"), "crowds")
+    leader = F.min_by(F.struct("text_key", "n", "bits", "position"), "first").alias("leader")
+    leaders = crowds.join(firsts, "text_key").groupBy("token").agg(leader).select("token", "leader.*")
+    pairs = (
+        sided(crowds, "a").join(sided(leaders, "b"), "token")
+        .filter(F.col("text_key_a") != F.col("text_key_b"))
+        .filter(may_be_similar(similarity))
+        .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
+        .distinct()
+    )
+    return verified(saved(pairs, "crowd-candidates"), lines, similarity)
+
+
+def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys of similar lines, enough to find every line that resembles an earlier one.
+
+    In a crowd of near copies, most lines resemble its first one.  They are settled by that
+    pair alone, and two settled lines are not compared.  Any other line meets all lines
+    that share a word of its prefix.
+    """
+    prefixes = saved(line_prefixes(lines, similarity), "line-prefixes")
+    rows = prefixes.select("text_key", "n", "bits", F.posexplode("prefix").alias("position", "token"))
+    # Of two lines at a crowded word, the leader is the earlier one, so the other needs no further match.
+    matches = saved(crowd_matches(rows, firsts, lines, similarity), "crowd-matches")
+    settled = matches.select(F.col("a").alias("text_key"), F.lit(True).alias("settled")).distinct()
+    flagged = prefixes.join(settled, "text_key", "left").select(
+        "text_key", "n", "bits", F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("position", "token")
+    )
+    pairs = (
+        sided(flagged, "a").join(sided(flagged, "b"), "token")
+        .filter("text_key_a < text_key_b and not (settled_a and settled_b)")
+        .filter(may_be_similar(similarity))
+        .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
+        .distinct()
+    )
+    return matches.unionByName(verified(saved(pairs, "line-candidates"), lines, similarity))
+
+
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that resemble an earlier line, and ``n_removed_lines``.
 
@@ -125,9 +172,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     the list of their own lines to drop.
     """
     docs = docs.drop("n_removed_lines")
-    places = saved(long_lines(docs).select("text_key", "at"), "line-places")
-    firsts = places.groupBy("text_key").agg(F.min("at").alias("first"))
-    pairs = saved(similar_lines(docs, similarity), "similar-lines")
+    lines = long_lines(docs)
+    places = saved(lines.select("text_key", "at"), "line-places")
+    firsts = saved(places.groupBy("text_key").agg(F.min("at").alias("first")), "line-firsts")
+    pairs = saved(similar_lines(lines, firsts, similarity), "similar-lines")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both.join(firsts, F.col("b") == F.col("text_key")).groupBy("a").agg(F.min("first").alias("near"))
     earliest = firsts.join(near, F.col("text_key") == F.col("a"), "left").select("text_key", F.least("first", "near").alias("earliest"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from retailcycle.llm import lines as lines_module
 from retailcycle.llm.lines import drop_repeated_lines
 
 
@@ -20,7 +23,9 @@ def expected_texts(docs: dict[int, str | None]) -> dict[int, str | None]:
     }
 
 
-def test_equals_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [lines_module.CROWD, 2])
+def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(lines_module, "CROWD", crowd)
     rng = random.Random(8)
     words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)]
     made = [rng.sample(words, rng.randint(1, 40)) for _ in range(120)]
