@@ -45,10 +45,13 @@ def bucket_of(key: Column) -> Column:
 
 
 def word_rarity(lines: DataFrame) -> DataFrame:
-    """``bucket`` of words and ``value``, the binary logarithm of how often ``lines`` use one of them, in the top 6 bits."""
+    """``bucket`` of words and ``value``, the binary logarithm of how often ``lines`` use one of them, in the top 6 bits.
+
+    It ends at 31, so that values stay positive; still commoner words tie.
+    """
     words = lines.select(F.explode(line_words("line")).alias("word"))
     counts = words.groupBy(bucket_of(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
-    return counts.select("bucket", F.shiftleft(F.floor(F.log2("n")).cast("long"), 58).alias("value"))
+    return counts.select("bucket", F.shiftleft(F.least(F.floor(F.log2("n")), F.lit(31)).cast("long"), 58).alias("value"))
 
 
 def line_tokens(line: str, rarity: Column) -> Column:
@@ -119,7 +122,9 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 
 def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a line ``a`` and a similar, earlier line ``b``, the first one at some crowded word of their prefixes."""
-    crowded = rows.groupBy("token").count().filter(F.col("count") > CROWD).select("token")
+    # The top bits of a token tell how common its word is; rare words cannot be crowded.
+    common = rows.filter(F.shiftright("token", 58) >= CROWD.bit_length() - 1).select("token")
+    crowded = common.groupBy("token").count().filter(F.col("count") > CROWD).select("token")
     crowds = saved(rows.join(crowded, "token"), "crowds")
     leader = F.min_by(F.struct("text_key", "n", "bits", "position"), "first").alias("leader")
     leaders = crowds.join(firsts, "text_key").groupBy("token").agg(leader).select("token", "leader.*")
