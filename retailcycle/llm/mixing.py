@@ -2,17 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from zlib import crc32
 
-from pyspark.ml import Pipeline
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.llm.storage import saved
-from retailcycle.llm.text import words_of
+
+#: Hash buckets of words, a power of two.
+FEATURES = 1 << 15
+
+
+def hashed_words(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of words of a text, their buckets, and how often each occurs, scaled to length one."""
+    words = (text or "").encode().split()  # bytes are split at ASCII white space only
+    hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    buckets, counts = np.unique(hashes & (FEATURES - 1), return_counts=True)
+    return len(words), buckets, counts / max(1.0, float(np.linalg.norm(counts)))
+
+
+@F.udf(returnType=VectorUDT(), useArrow=False)
+def word_vector(text: str | None) -> SparseVector:
+    """Hashed words as a vector to learn from."""
+    _, buckets, values = hashed_words(text)
+    return SparseVector(FEATURES, buckets.tolist(), values.tolist())
+
+
+def classifier(weights: np.ndarray, intercepts: np.ndarray) -> Callable[[Column | str], Column]:
+    """Column function from texts to ``n_tokens`` and ``posterior``, by a linear model with one row of ``weights`` per domain."""
+
+    @F.pandas_udf("n_tokens long, posterior array<double>")
+    def scored(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            n_words, buckets, values = hashed_words(text)
+            odds = weights[:, buckets] @ values + intercepts
+            chances = np.exp(odds - odds.max())
+            rows.append((n_words, chances / chances.sum()))
+        return pd.DataFrame(rows, columns=["n_tokens", "posterior"])
+
+    return scored
 
 
 def with_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], labelled_rows: int = 20_000) -> DataFrame:
@@ -31,23 +65,21 @@ def with_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], labe
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(labelled_rows)
     )
-    counted = lambda texts: texts.withColumn("_words", words_of("text"))
-    words = counted(docs).withColumn("n_tokens", F.size("_words").cast("long"))
-    # Written once, as training reads the labelled texts several times.
-    known = counted(saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts"))
-    if known.select("_domain").distinct().count() < 2:
-        return words.withColumn("posterior", F.array(*[F.lit(1 / len(domains))] * len(domains))).drop("_words")
-    model = Pipeline(stages=[
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=1 << 15),
-        Normalizer(inputCol="_counts", outputCol="_features"),
-        LogisticRegression(
-            featuresCol="_features", labelCol="_domain", probabilityCol="_found", rawPredictionCol="_raw",
-            predictionCol="_best", family="multinomial", regParam=1e-4, maxIter=30,
-        ),
-    ]).fit(known)
-    found = vector_to_array("_found")
-    posterior = F.array(*(F.coalesce(F.get(found, F.lit(k)), F.lit(0.0)) for k in range(len(domains))))
-    return model.transform(words).withColumn("posterior", posterior).select(*docs.columns, "n_tokens", "posterior")
+    # Written once, as training reads the labelled words several times.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = saved(texts.select("_domain", word_vector("text").alias("_features")), "labelled-words")
+    weights, intercepts = np.zeros((len(domains), FEATURES)), np.zeros(len(domains))
+    if known.select("_domain").distinct().count() > 1:
+        model = LogisticRegression(
+            featuresCol="_features", labelCol="_domain", family="multinomial", regParam=1e-4, maxIter=30
+        ).fit(known)
+        learned = model.coefficientMatrix.toArray()
+        weights[: len(learned)] = learned
+        # Domains after the last one with a labelled document are impossible.
+        intercepts[:] = -np.inf
+        intercepts[: len(learned)] = model.interceptVector.toArray()
+    scored = docs.withColumn("_scored", classifier(weights, intercepts)("text"))
+    return scored.select(*docs.columns, "_scored.n_tokens", "_scored.posterior")
 
 
 def rate_after(steps: list[list[float]], start: float) -> Column:
