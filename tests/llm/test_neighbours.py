@@ -35,5 +35,18 @@ def test_equals_a_comparison_of_all_pairs(spark):
     assert recall(frame, found, every=3) == 1.0
 
 
+def test_versions_with_more_copies_than_a_list_holds_are_linked(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(64)
+    versions = [centre + rng.normal(0, 0.09, 64) for _ in range(20)]
+    vectors = np.array([version + rng.normal(0, 0.001, 64) for version in versions for _ in range(12)])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert (unit @ unit.T).min() >= 0.98
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(frame, size=8).collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(239, 0)}
+    assert [row.vec_id for row in found if row.kept] == [0]
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
