@@ -158,16 +158,16 @@ def build_filter(counts: DataFrame, most_bytes: int) -> CountFilter:
 
 
 def score_texts(
-    docs: DataFrame, prior: float = 1024.0, pair_count: int = 2, most_bytes: int = 1 << 28, common_words: int = 1 << 20
+    docs: DataFrame, prior: float = 1024.0, most_bytes: int = 1 << 28, common_words: int = 1 << 20
 ) -> DataFrame:
     """Scores for every row of ``docs`` (``doc_id``, ``text``, ``held_out``), learned from the rows not held out.
 
     ``score`` is the log10 probability of the text.  A token's probability is the count of
     its pair with the token before it, smoothed by ``prior`` times the token's own add-one
     probability, over the count of the token before plus ``prior``.  All these counts are
-    estimates read from the Bloom filter.  It holds every token and the pairs seen
-    ``pair_count`` times; if they need over ``most_bytes``, which bounds the broadcast, the
-    least number of times is raised until they fit, and rarer pairs score as unseen ones.
+    estimates read from the Bloom filter.  It holds every token and every pair; if they need
+    over ``most_bytes``, which bounds the broadcast, the rarest pairs are left out until they
+    fit, and score as unseen ones.
 
     ``base_score`` is the exact add-one unigram score, with ``n_tokens``, ``n_known`` (tokens
     seen in training) and ``train_tokens``.  Exact counts of at most ``common_words`` words are
@@ -179,10 +179,10 @@ def score_texts(
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     word = F.col("key").bitwiseAND(1) == 0
-    counts = saved(ngram_counts(docs.filter("not held_out")).filter(word | (F.col("n") >= pair_count)), "ngram-counts")
+    counts = saved(ngram_counts(docs.filter("not held_out")), "ngram-counts")
     words = counts.filter(word)
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = max(pair_count, least_count(counts.filter(~word), most_bytes // 4))
+    often = least_count(counts.filter(~word), most_bytes // 4)
     ngrams = spark.sparkContext.broadcast(build_filter(counts.filter(word | (F.col("n") >= often)), most_bytes).segments)
     common = words.filter(F.col("n") >= least_count(words, common_words)).orderBy("key").toArrow()
     exact = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "n")])

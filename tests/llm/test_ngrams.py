@@ -55,6 +55,14 @@ def test_model_beats_single_words_on_held_out_text_with_order(spark):
     assert sum(row.score for row in found) > 0.6 * sum(row.base_score for row in found)
 
 
+def test_pairs_seen_once_count(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(0, " ".join(words), False), (1, " ".join(words), True), (2, " ".join(reversed(words)), True)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), prior=1.0).collect()
+    scores = {row.doc_id: row.score for row in found}
+    assert scores[1] > scores[2] + 30
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", True), (1, "a b", True)], "doc_id long, text string, held_out boolean")
     assert [(r.n_known, r.base_score) for r in score_texts(docs).collect()] == [(0, 0.0)] * 2
