@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from retailcycle.llm.storage import saved
 
@@ -89,12 +89,17 @@ def least_count(counts: DataFrame, most: int) -> int:
 
 
 class CountFilter:
-    """Bloom filter in segments, one row of bytes each.  It holds a key once for every level up to that of its count."""
+    """Bloom filter in segments, one row of bytes each.  It holds a key once for every level up to that of its count.
+
+    ``segments`` may be a part of ``number`` segments, from ``first`` on; keys of others are not found.
+    """
 
     most_levels = 108
+    #: The count that each level stands for.
+    level_counts = np.array([0, 1, *(LEVEL_BASE ** (level - 0.5) for level in range(2, most_levels + 1))])
 
-    def __init__(self, segments: np.ndarray) -> None:
-        self.segments = segments
+    def __init__(self, segments: np.ndarray, first: int = 0, number: int | None = None) -> None:
+        self.segments, self.first, self.number = segments, first, number or len(segments)
 
     @staticmethod
     def levels(counts: np.ndarray) -> np.ndarray:
@@ -110,19 +115,23 @@ class CountFilter:
     @classmethod
     def segment(cls, keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         """The bytes of a segment that holds ``keys``."""
-        held, levels, level = np.zeros(size, np.uint8), cls.levels(counts), 1
+        held, levels, level = np.zeros(8 * size, bool), cls.levels(counts), 1
         while len(keys):
             for byte, bit in cls.places(keys, level, size):
-                np.bitwise_or.at(held, byte, np.uint8(1) << bit)
+                held[8 * byte + bit] = True
             level += 1
             keys, levels = keys[levels >= level], levels[levels >= level]
-        return held
+        return np.packbits(held, bitorder="little")
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts: keys are probed at one level after the other until the filter lacks them."""
-        number, size = self.segments.shape
-        held, start = self.segments.reshape(-1), segment_of(keys, number).astype(np.int64) * size
-        found, left = np.zeros(len(keys)), np.arange(len(keys))
+        """Estimated counts."""
+        return self.level_counts[self.found_levels(keys)]
+
+    def found_levels(self, keys: np.ndarray) -> np.ndarray:
+        """Highest level of each key: they are probed at one level after the other until the filter lacks them."""
+        size, at = self.segments.shape[1], segment_of(keys, self.number).astype(np.int64) - self.first
+        held, start = self.segments.reshape(-1), at * size
+        found, left = np.zeros(len(keys), np.uint8), np.flatnonzero((at >= 0) & (at < len(self.segments)))
         for level in range(1, self.most_levels + 1):
             within = np.ones(len(left), bool)
             for byte, bit in self.places(keys[left], level, size):
@@ -130,7 +139,7 @@ class CountFilter:
             left = left[within]
             if not len(left):
                 break
-            found[left] = 1 if level == 1 else LEVEL_BASE ** (level - 0.5)
+            found[left] = level
         return found
 
 
@@ -138,23 +147,51 @@ def segment_of(keys: np.ndarray, number: int) -> np.ndarray:
     return (keys >> np.uint64(40)) % np.uint64(number)
 
 
-def build_filter(counts: DataFrame, most_bytes: int) -> CountFilter:
-    """The filter of all rows of ``counts`` that fit in ``most_bytes``; each segment is built by one task."""
+def build_filter(counts: DataFrame, most_bytes: int, first: int = 0) -> CountFilter:
+    """The filter of ``counts``, or as many of its segments from ``first`` on as fit in ``most_bytes``, but at least one.
+
+    Each segment is built by one task.  Their number grows with the counts, their size does not.
+    """
     entries = F.floor(F.log("n") / F.log(F.lit(LEVEL_BASE))) + 1
     total = counts.agg(F.sum(entries)).first()[0] or 1
     number = -(-total // SEGMENT_ENTRIES)
-    size = min(-(-total * BITS_PER_ENTRY // (8 * number)), most_bytes // number)
+    size = -(-total * BITS_PER_ENTRY // (8 * number))
+    end = min(number, first + max(1, most_bytes // size))
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         held = CountFilter.segment(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(), size)
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "held": pa.array([held.tobytes()], pa.binary())})
 
-    segment = F.shiftrightunsigned("key", 40) % number
-    built = counts.groupBy(segment.alias("segment")).applyInArrow(build, "segment long, held binary")
-    segments = np.zeros((number, size), np.uint8)
-    for row in built.toLocalIterator():
-        segments[row.segment] = np.frombuffer(row.held, np.uint8)
-    return CountFilter(segments)
+    placed = counts.withColumn("segment", F.shiftrightunsigned("key", 40) % number)
+    wanted = placed.filter((F.col("segment") >= first) & (F.col("segment") < end))
+    segments = np.zeros((end - first, size), np.uint8)
+    for row in wanted.groupBy("segment").applyInArrow(build, "segment long, held binary").toLocalIterator():
+        segments[row.segment - first] = np.frombuffer(row.held, np.uint8)
+    return CountFilter(segments, first, number)
+
+
+def token_levels(held: CountFilter, rows: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
+    """Levels of each token and of its pair with the one before, from ``held`` or the ``levels`` that ``rows`` bring along."""
+    kinds, which = np.unique(keys, return_inverse=True)
+    levels = np.stack((held.found_levels(kinds)[which], held.found_levels(pair_keys(keys))), axis=1)
+    if "levels" in rows.schema.names:
+        levels = np.maximum(levels, np.frombuffer(b"".join(rows.column("levels").to_pylist()), np.uint8).reshape(-1, 2))
+    return levels
+
+
+def with_levels(docs: DataFrame, ngrams: Broadcast) -> DataFrame:
+    """``docs`` with the ``levels`` of their tokens and pairs as far as a part of the filter has them."""
+    names = [name for name in docs.columns if name != "levels"]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = CountFilter(*ngrams.value)
+        for rows, keys, lengths in tokenized(batches):
+            ends = np.concatenate(([0], 2 * lengths.cumsum())).astype(np.int32)
+            buffers = [None, pa.py_buffer(ends), pa.py_buffer(token_levels(held, rows, keys).tobytes())]
+            levels = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+            yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), levels], [*names, "levels"])
+
+    return docs.mapInArrow(probe, StructType([*(docs.schema[name] for name in names), StructField("levels", BinaryType())]))
 
 
 def score_texts(
@@ -165,9 +202,9 @@ def score_texts(
     ``score`` is the log10 probability of the text.  A token's probability is the count of
     its pair with the token before it, smoothed by ``prior`` times the token's own add-one
     probability, over the count of the token before plus ``prior``.  All these counts are
-    estimates read from the Bloom filter.  It holds every token and every pair; if they need
-    over ``most_bytes``, which bounds the broadcast, the rarest pairs are left out until they
-    fit, and score as unseen ones.
+    estimates read from the Bloom filter.  It holds every token and every pair.  At most
+    ``most_bytes`` of it are sent to all tasks at once; a larger filter is sent in parts, and
+    the texts are read once for each.
 
     ``base_score`` is the exact add-one unigram score, with ``n_tokens``, ``n_known`` (tokens
     seen in training) and ``train_tokens``.  Exact counts of at most ``common_words`` words are
@@ -182,8 +219,15 @@ def score_texts(
     counts = saved(ngram_counts(docs.filter("not held_out")), "ngram-counts")
     words = counts.filter(word)
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = least_count(counts.filter(~word), most_bytes // 4)
-    ngrams = spark.sparkContext.broadcast(build_filter(counts.filter(word | (F.col("n") >= often)), most_bytes).segments)
+    part, probed = build_filter(counts, most_bytes), docs
+    while True:
+        ngrams = spark.sparkContext.broadcast((part.segments, part.first, part.number))
+        following = part.first + len(part.segments)
+        if following == part.number:
+            break
+        probed = saved(with_levels(probed, ngrams), "levels")
+        ngrams.destroy()
+        part = build_filter(counts, most_bytes, following)
     common = words.filter(F.col("n") >= least_count(words, common_words)).orderBy("key").toArrow()
     exact = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "n")])
 
@@ -196,12 +240,13 @@ def score_texts(
     ])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, (common_keys, common_counts), row = CountFilter(ngrams.value), exact.value, TaskContext.get().partitionId() << 40
+        held, (common_keys, common_counts), row = CountFilter(*ngrams.value), exact.value, TaskContext.get().partitionId() << 40
         for rows, keys, lengths in tokenized(batches):
             kinds, which = np.unique(keys, return_inverse=True)
-            single = held.counts(kinds)[which]
-            before = np.concatenate((held.counts(np.array([END])), single[:-1]))
-            pairs = np.minimum(held.counts(pair_keys(keys)), before)
+            single, pairs = CountFilter.level_counts[token_levels(held, rows, keys)].T
+            # The last token is an end, which is also what precedes the first.
+            before = np.roll(single, 1)
+            pairs = np.minimum(pairs, before)
             chance = (pairs + prior * (single + 1) / (n + v + 1)) / (before + prior)
 
             at = np.searchsorted(common_keys, kinds.view(np.int64)).clip(max=max(0, len(common_keys) - 1))
@@ -222,7 +267,7 @@ def score_texts(
             ], schema.names)
             row += len(lengths)
 
-    scored = saved(docs.mapInArrow(score, schema), "scores")
+    scored = saved(probed.mapInArrow(score, schema), "scores")
     rest = (
         scored.select("row", F.explode("rare").alias("key"))
         .join(words, "key", "left")

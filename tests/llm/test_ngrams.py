@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from retailcycle.llm import ngrams
 from retailcycle.llm.ngrams import CountFilter, build_filter, score_texts
 
 
@@ -63,6 +64,15 @@ def test_pairs_seen_once_count(spark):
     assert scores[1] > scores[2] + 30
 
 
+def test_filter_sent_in_parts_scores_alike(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "SEGMENT_ENTRIES", 1000)
+    rng = random.Random(9)
+    rows = [(i, None if i == 3 else " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)), i % 4 == 0) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    whole, parts = (sorted(map(tuple, score_texts(docs, prior=4.0, most_bytes=most).collect())) for most in (1 << 20, 1000))
+    assert whole == parts
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", True), (1, "a b", True)], "doc_id long, text string, held_out boolean")
     assert [(r.n_known, r.base_score) for r in score_texts(docs).collect()] == [(0, 0.0)] * 2
