@@ -38,8 +38,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_kinds(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix of kinds takes at least once; one that it takes more often stays one row."""
-    return mix_to_targets(docs, runs.kinds(spark, folder), runs.KIND_WEIGHTS).filter("copies > 0").select(*docs.columns)
+    """Every document as often as the mix of kinds takes it, one row for each time."""
+    mixed = mix_to_targets(docs, runs.kinds(spark, folder), runs.KIND_WEIGHTS).filter("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1L, copies)"))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

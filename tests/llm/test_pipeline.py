@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -19,6 +23,14 @@ def test_stages_keep_clean_documents(spark, data_root):
     assert {row.doc_id for row in pieces.select("doc_id").distinct().collect()} == after
 
 
+def test_mixing_writes_each_document_as_often_as_it_is_taken(spark, data_root, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "mix_to_targets", lambda docs, *_: docs.withColumn("copies", F.col("doc_id") % 4))
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(8)], "doc_id long, text string")
+    mixed = corpus_pipeline.mix_kinds(spark, docs, f"{data_root}/sf0.001")
+    assert mixed.columns == docs.columns
+    assert Counter(row.doc_id for row in mixed.collect()) == {1: 1, 2: 2, 3: 3, 5: 1, 6: 2, 7: 3}
+
+
 def test_empty_documents_pass_through(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
