@@ -14,18 +14,18 @@ from retailcycle.llm.text import by_bucket, let, words_of
 BUCKETS = 1 << 18
 #: More different lines than this at one word of their prefixes make a crowd.
 CROWD = 200
-#: A line with at least five words.
-FIVE_WORDS = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){4}[^\x20\x09-\x0D]"
+#: What a line with at least one word holds.
+IN_WORD = r"[^\x20\x09-\x0D]"
 #: Allowance for rounding in comparisons with the similarity.
 EPSILON = 1e-9
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """Every line of five words or more: its ``text_key``, place ``at`` and ``line``."""
+def worded_lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word: its ``text_key``, place ``at`` and ``line``."""
     # The key is taken before the text is split, not once more for each of its lines.
     keyed = docs.select("doc_id", document_key().alias("document"), "text")
     rows = keyed.select("doc_id", "document", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-    return rows.filter(F.col("line").rlike(FIVE_WORDS)).select(
+    return rows.filter(F.col("line").rlike(IN_WORD)).select(
         F.xxhash64("line").alias("text_key"), F.struct("doc_id", "document", "number").alias("at"), "line"
     )
 
@@ -168,7 +168,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     A line goes if any line before it, by ``doc_id`` and place in the text, has a word set
     with at least this Jaccard ``similarity``; whether that line stays itself plays no part.
-    Lines with fewer than five words always stay, and so does every document: one that
+    Lines without a word always stay, and so does every document: one that
     loses all lines keeps an empty text, a null text stays null.  Rows without ``doc_id``
     come first.  Rows that repeat an id and text count as one document, so they do not
     take lines from each other.  An input column named ``n_removed_lines`` is replaced.
@@ -177,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     the list of their own lines to drop.
     """
     docs = docs.drop("n_removed_lines")
-    lines = long_lines(docs)
+    lines = worded_lines(docs)
     places = saved(lines.select("text_key", "at"), "line-places")
     firsts = saved(places.groupBy("text_key").agg(F.min("at").alias("first")), "line-firsts")
     pairs = saved(similar_lines(lines, firsts, similarity), "similar-lines")

@@ -11,7 +11,7 @@ from retailcycle.llm.lines import drop_repeated_lines
 
 
 def expected_texts(docs: dict[int, str | None]) -> dict[int, str | None]:
-    places = [(key, i, set(line.split())) for key in sorted(docs) if docs[key] for i, line in enumerate(docs[key].split("\n")) if len(line.split()) >= 5]
+    places = [(key, i, set(line.split())) for key in sorted(docs) if docs[key] for i, line in enumerate(docs[key].split("\n")) if line.split()]
     gone = {
         (key, i)
         for at, (key, i, words) in enumerate(places)
@@ -45,6 +45,12 @@ def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
     assert sum(row.n_removed_lines for row in found) > 50
 
 
+def test_short_lines_go_too(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nread more"), (2, "Menu\n\nmore  read\nnew"), (3, "a b c d\n"), (4, "a b c d e\n")], "doc_id long, text string")
+    found = {row.doc_id: row.text for row in drop_repeated_lines(docs).collect()}
+    assert found == {1: "Menu\n\nread more", 2: "\nnew", 3: "a b c d\n", 4: ""}
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     line = "one line of six plain words"
     docs = spark.createDataFrame([(2, line), (2, line), (None, line), (3, f"{line}\nrest")], "doc_id long, text string")
