@@ -76,16 +76,14 @@ def ngram_buckets(text: Column | str, buckets: int) -> Column:
     ))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, trusted_rows: int = 20_000) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """One row with ``log_ratios``: per bucket, the log of its share in trusted text over its share in all text.
 
-    Every text of ``docs`` is counted.  The trusted side uses those of at most
-    ``trusted_rows`` documents named in ``trusted``, chosen by a hash of their ``doc_id``,
-    which bounds what is sent to all tasks.  Its shares are smoothed towards those of all
-    text by as many n-grams as there are buckets, so a bucket never seen counts as neutral.
+    Every text of ``docs`` is counted, and on the trusted side every one whose ``doc_id`` is
+    in ``trusted``.  Shares of trusted text are smoothed towards those of all text by as
+    many n-grams as there are buckets, so a bucket never seen counts as neutral.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    flagged = docs.join(F.broadcast(chosen.withColumn("_trusted", F.lit(1))), "doc_id", "left")
+    flagged = docs.join(trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1)), "doc_id", "left")
     counts = (
         flagged.select(F.coalesce("_trusted", F.lit(0)).alias("t"), F.explode_outer(ngram_buckets("text", buckets)).alias("b"))
         .groupBy("b")

@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from retailcycle.llm.quality import judge_quality, log_ratios, ngram_buckets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,10 +57,19 @@ def test_log_ratios_follow_the_formula(spark):
     for b, n in everything.items():
         share = n / 16
         expected[b] = math.log((trusted[b] + size * share) / (12 + size) / share)
-    found = log_ratios(docs, docs.filter("doc_id = 2"), size, 10).first()[0]
+    found = log_ratios(docs, docs.filter("doc_id = 2"), size).first()[0]
     assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(found, expected, strict=True))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    other = spark.createDataFrame([(-1, "else")], "doc_id long, text string")
+    found = log_ratios(docs.union(other), docs, 64).first()[0]
+    # Both units of "word" are trusted 20,500 times, of 41,000 in all.
+    share = 20_500 / 41_002
+    assert math.isclose(max(found), math.log((20_500 + 64 * share) / (41_000 + 64) / share), abs_tol=1e-12)
+
+
 def test_text_unlike_the_trusted_one_is_rejected(spark):
     rng = random.Random(4)
     prose = lambda: " ".join(rng.choices([f"word{i}" for i in range(300)], k=60))
