@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcycle.llm.lines import drop_repeated_lines
+from retailcycle.llm.manifest import folded, merkle_manifest, record_digest, witness_digest
 from retailcycle.llm.mixing import mix_to_targets
 from retailcycle.llm.neighbours import near_duplicate_vectors
 from retailcycle.llm.ngrams import score_texts
 from retailcycle.llm.packing import pack_sequences
+from retailcycle.llm.passages import drop_repeated_passages
+from retailcycle.llm.phrases import mine_phrases
 from retailcycle.llm.quality import judge_quality
 from retailcycle.llm.sharding import shard_of, text_bytes, write_shuffled_shards
 from retailcycle.llm.simhash import simhash_duplicates
 from retailcycle.llm.storage import new_folder
+from retailcycle.llm.text import words_of
 from retailcycle.llm.token_trees import personal_data_edits, with_edited_text, with_token_tree
 from retailcycle.llm.urls import Rule
 
@@ -113,6 +117,29 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
 
 
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents, and whether each still fits it after half of them lost their line breaks."""
+    docs = table(spark, folder, "documents")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", record_digest([*fields, "text"]).alias("leaf"), record_digest([*fields, damaged]).alias("found"))
+    manifest = merkle_manifest(leaves)
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", witness_digest("witness").alias("proof_sha256"), folded("found", "witness").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in runs of 20 that occur earlier, and a digest of the other words."""
+    cleaned = drop_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words_of("text"), " "), 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together the most."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
 URL_RULES = [
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
