@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: The inverse of BASE, so that their product is 1 in 64 bits.
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 START_BITS = 32
+#: Bytes kept of a window's hash.  Only windows with one anchor are compared, which has 8 bytes of its own.
+WINDOW_BYTES = 6
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 PLACED = "document long, at long"
@@ -87,8 +90,9 @@ def index_entries(texts: DataFrame, window: int) -> DataFrame:
                 first = np.flatnonzero(
                     np.concatenate(([True], (np.diff(anchors) != 0) | (np.diff(text) != 0))) | (within % ENTRY == 0)
                 )
-                offsets = 8 * np.append(first, len(starts)).astype(np.int32)
-                held = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(windows[starts].tobytes())])
+                offsets = WINDOW_BYTES * np.append(first, len(starts)).astype(np.int32)
+                hashes = windows[starts].view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES].tobytes()
+                held = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
                 at = rows.column("at").to_numpy()[text[first]] + within[first]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors[first].view(np.int64)), pa.array(rows.column("document").to_numpy()[text[first]]), pa.array(at), held],
@@ -112,9 +116,13 @@ def earlier_windows(entries: DataFrame) -> DataFrame:
                 continue
             anchors, documents, at = (batch.column(name).to_numpy() for name in ("anchor", "document", "at"))
             held = batch.column("windows")
-            counts = np.fromiter((len(w.as_buffer()) for w in held), np.int64, len(held)) // 8
-            windows = np.frombuffer(b"".join(held.to_pylist()), np.uint64)
+            counts = pa.compute.binary_length(held).to_numpy() // WINDOW_BYTES
             row = np.repeat(np.arange(len(counts)), counts)
+            # Windows with different anchors differ; some bytes of the anchor tell them apart here.
+            windows = np.empty((len(row), 8), np.uint8)
+            windows[:, :WINDOW_BYTES] = np.frombuffer(b"".join(held.to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
+            windows[:, WINDOW_BYTES:] = anchors.view(np.uint8).reshape(-1, 8)[row, : 8 - WINDOW_BYTES]
+            windows = windows.view(np.uint64)[:, 0]
             documents, at = documents[row], at[row] + np.arange(len(row)) - np.repeat(counts.cumsum() - counts, counts)
 
             found, first, which = np.unique(windows, return_index=True, return_inverse=True)
