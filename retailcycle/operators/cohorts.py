@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailcycle.functions import elapsed_months, half_up_ratio, money_sum, month_label
 from retailcycle.operators.churn import order_revenue
+from retailcycle.sources.warehouse import written
 
 DEFAULT_MONTHS = tuple(range(25))
 
@@ -22,13 +23,13 @@ DEFAULT_MONTHS = tuple(range(25))
 def cohort_activity(orders: DataFrame) -> DataFrame:
     """Every order tagged with its customer's ``cohort_month`` and ``month_number``.
 
-    The first order date is a per-customer ``min`` aggregate joined back on the
-    customer id; adaptive execution splits the join partition of a customer
+    The first order date is a per-customer ``min`` aggregate, written and joined back on
+    the customer id; adaptive execution splits the join partition of a customer
     with very many orders instead of sorting them all in one window task.
     """
     buying = orders.filter(F.col("customer_id").isNotNull()).select("customer_id", "order_date")
     first = buying.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
-    return buying.join(first, "customer_id").select(
+    return buying.join(written(first, "first-orders"), "customer_id").select(
         "customer_id",
         month_label("_first").alias("cohort_month"),
         "order_date",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions import collated_min
@@ -33,21 +33,35 @@ def build_orders(clean: DataFrame) -> DataFrame:
     )
 
 
-def build_order_items(clean: DataFrame, price_scale: int = 2) -> DataFrame:
-    """One row per cleaned line, numbered by ``row_id``, price rounded to ``price_scale`` decimals.
+def rounds_to_zero(price: str, price_scale: int = 2) -> Column:
+    """Whether a price is lost when it is rounded to ``price_scale`` decimals."""
+    return F.round(F.col(price), price_scale) == 0
 
-    Rounding is half away from zero; prices that round to zero are then
-    restored by :func:`repair_prices`.
-    """
-    rounded = F.round(F.col("price"), price_scale).cast("decimal(10,3)")
-    items = with_row_number(clean, [F.col("row_id").asc()], "order_item_id").select(
+
+def number_items(clean: DataFrame, price_scale: int = 2) -> DataFrame:
+    """One item per cleaned line, numbered by ``row_id``, price rounded half away from zero."""
+    return _as_items(with_row_number(clean, [F.col("row_id").asc()], "order_item_id"), price_scale)
+
+
+def _as_items(numbered: DataFrame, price_scale: int) -> DataFrame:
+    return numbered.select(
         "order_item_id",
         F.col("invoice").alias("order_id"),
         F.col("stock_code").alias("product_id"),
         "quantity",
-        rounded.alias("price"),
+        F.round(F.col("price"), price_scale).cast("decimal(10,3)").alias("price"),
     )
-    return repair_prices(items, clean)
+
+
+def build_order_items(clean: DataFrame, price_scale: int = 2) -> DataFrame:
+    """One row per cleaned line, numbered by ``row_id``, price rounded to ``price_scale`` decimals.
+
+    Rounding is half away from zero; prices that round to zero are then
+    restored by :func:`repair_prices`.  The numbered lines are written once and serve
+    both, so ``clean`` is worked out a single time.
+    """
+    numbered = with_row_number(clean.select("row_id", "invoice", "stock_code", "quantity", "price"), [F.col("row_id").asc()], "order_item_id")
+    return repair_prices(_as_items(numbered, price_scale), numbered)
 
 
 def repair_prices(items: DataFrame, clean: DataFrame) -> DataFrame:

@@ -125,3 +125,25 @@ def with_rank_in_group(
     return joined.withColumn(name, (F.col("_rc_g") - F.col("_rc_start") + 1).cast("int")).drop(
         "_rc_g", "_rc_start", *[f"_rc_s_{g}" for g in group_cols]
     )
+
+
+def with_last_in_group(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` up to each row of its group, like ``last(value, ignore nulls)``.
+
+    A group spread over several partitions of the sorted rows gets its value from within
+    the partition, or else from the last earlier partition that has one.
+    """
+    keys = [F.col(g).asc_nulls_first() for g in group_cols]
+    tagged = checkpointed(df.orderBy(*keys, *order_cols).select(
+        "*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS)
+    ))
+    so_far = Window.partitionBy(*group_cols, _PART).orderBy(_POS)
+    earlier = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    ends = tagged.groupBy(*group_cols, _PART).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(_POS))).alias("_rc_end"))
+    carried = ends.withColumn("_rc_carried", F.last("_rc_end", ignorenulls=True).over(earlier)).filter("_rc_carried is not null")
+    carried = carried.select(*[F.col(c).alias(f"_rc_c_{c}") for c in (*group_cols, _PART)], "_rc_carried")
+    here = tagged.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+    joined = here.join(carried, _null_safe_equal([*group_cols, _PART], [f"_rc_c_{c}" for c in (*group_cols, _PART)]), "left")
+    return joined.withColumn(name, F.coalesce(name, "_rc_carried")).select(*df.columns, name)

@@ -223,11 +223,14 @@ def country_revenue(customers: DataFrame, orders: DataFrame, items: DataFrame) -
     """Buyers, revenue, orders and revenue share per country on file, largest first.
 
     Orders are first reduced to (country, customer, order) triples with their
-    revenue, so the two distinct counts run over already-deduplicated rows.
+    revenue, so the two distinct counts run over already-deduplicated rows.  They
+    are dealt by country and order after the join, which leaves Spark free to split the
+    join partition of a customer with very many orders.
     """
     triples = (
         orders.join(order_revenue(items), "order_id")
         .join(customers.select("customer_id", "country"), "customer_id")
+        .repartition("country", "order_id")
         .groupBy("country", "customer_id", "order_id")
         .agg(money_sum(F.col("order_revenue")).alias("_revenue"))
     )

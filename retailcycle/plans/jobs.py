@@ -8,12 +8,15 @@ returns a small summary DataFrame of what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcycle.operators import churn, cohorts, normalize, quality, reports, rfm, sales, staging
+from retailcycle.operators import churn, cohorts, normalize, prediction, quality, reports, rfm, sales, staging, upkeep
 from retailcycle.sources.tables import StoreTables, read_csv
 from retailcycle.sources.warehouse import TableStore
+from retailcycle.sources.workbooks import decode_workbooks
 
 
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) -> DataFrame:
@@ -25,14 +28,27 @@ def stage_and_save(raw: DataFrame, store: TableStore) -> DataFrame:
     return store.save(staging.stage_invoice_lines(raw), "invoice_lines_staged")
 
 
+def load_workbooks(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Decode all workbooks under ``path`` once; return the invoice lines that can be read.
+
+    Lines with a cell that cannot be read are written to the table ``workbook_quarantine``,
+    with the text of that cell.
+    """
+    decoded = store.save(decode_workbooks(spark, path), "workbook_lines")
+    store.save(decoded.filter("unreadable is not null"), "workbook_quarantine")
+    return decoded.filter("unreadable is null").drop("unreadable")
+
+
 def clean_and_save(staged: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """Clean staged lines; write the lines by rule, the cleaned lines, the quarantine and the audit.
 
     Returns the written cleaned table and the written audit.
     """
     by_rule = store.save(quality.label_cleaning_steps(staged), "invoice_lines_by_rule", partition_by=["step"])
-    clean = store.save(quality.clean_lines(by_rule), "invoice_lines_clean")
-    store.save(by_rule.filter(F.col("step") != "kept"), "invoice_lines_quarantine")
+    # Written once: the other two tables are partitions of the first.
+    clean = store.publish_partitions("invoice_lines_by_rule", "step", ["kept"], "invoice_lines_clean")
+    removed = [step for step in quality.CLEANING_STEPS if step != "kept"]
+    store.publish_partitions("invoice_lines_by_rule", "step", removed, "invoice_lines_quarantine")
     audit = store.save(quality.cleaning_audit(by_rule), "cleaning_audit")
     return clean, audit
 
@@ -47,12 +63,76 @@ def normalize_store_tables(raw: DataFrame, store: TableStore) -> DataFrame:
         "orders": store.save(normalize.build_orders(clean), "orders"),
         "order_items": store.save(normalize.build_order_items(clean), "order_items"),
     }
+    _save_constraint_report(tables, store)
+    store.save(_load_progress(raw, 0), "load_progress")
+    counts = [(name, df.count()) for name, df in tables.items()]
+    return _summary(raw.sparkSession, counts, "table_name")
+
+
+def _save_constraint_report(tables: dict[str, DataFrame], store: TableStore) -> None:
     store.save(
         quality.check_constraints(tables["customers"], tables["products"], tables["orders"], tables["order_items"]),
         "constraint_report",
     )
-    counts = [(name, df.count()) for name, df in tables.items()]
-    return _summary(raw.sparkSession, counts, "table_name")
+
+
+def _load_progress(raw: DataFrame, staged_before: int) -> DataFrame:
+    """How far the tables are: the latest load time of their lines, and how many lines were staged."""
+    return raw.agg(F.max("loaded_at").alias("loaded_until"), (F.count(F.lit(1)) + staged_before).alias("staged_lines"))
+
+
+def refresh_store_tables(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Bring the four store tables up to date with the lines of ``raw`` loaded since they were written.
+
+    The result equals what :func:`normalize_store_tables` builds from all lines, but only the
+    new lines are staged and cleaned, and of the tables only rows that they touch are worked
+    out again.  Lines count as new when they were loaded later than every line seen so far,
+    so a repeated refresh finds nothing.  Returns ``table_name, rows_before, rows_added,
+    rows_changed, rows_after``.
+    """
+    progress = store.read("load_progress").first()
+    new = raw if progress.loaded_until is None else raw.filter(F.col("loaded_at") > F.lit(progress.loaded_until).cast("timestamp_ntz"))
+    staged = staging.stage_invoice_lines(new).withColumn("row_id", F.col("row_id") + progress.staged_lines)
+    seen = store.read("invoice_lines_clean")
+    clean = quality.clean_lines(quality.label_cleaning_steps(staged))
+    lines = store.save(upkeep.unseen_lines(clean, seen), "invoice_lines_added")
+
+    before = {name: store.read(name) for name in upkeep.TABLE_KEYS}
+    changes = {name: store.save(df, f"{name}_changes") for name, df in upkeep.table_changes(before, lines).items()}
+    after = {name: store.save(upkeep.with_changes(before[name], changes[name], keys), name) for name, keys in upkeep.TABLE_KEYS.items()}
+    _save_constraint_report(after, store)
+    store.save(seen.unionByName(lines), "invoice_lines_clean")
+    loaded = _load_progress(new, progress.staged_lines)
+    store.save(loaded.withColumn("loaded_until", F.coalesce("loaded_until", F.lit(progress.loaded_until).cast("timestamp_ntz"))), "load_progress")
+
+    rows = []
+    for name, changed in changes.items():
+        counts = changed.agg(F.count_if("added").alias("added"), F.count_if(~F.col("added")).alias("changed")).first()
+        rows.append((name, before[name].count(), counts.added, counts.changed, after[name].count()))
+    return raw.sparkSession.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_added bigint, rows_changed bigint, rows_after bigint"
+    )
+
+
+def predict_customer_churn(orders: DataFrame, items: DataFrame, store: TableStore, horizon: int = prediction.HORIZON) -> DataFrame:
+    """Learn who stops ordering, save the model, and score all customers as of ``horizon`` days before the data ends.
+
+    Returns ``customer_id, churn_probability, churned``; the last column is what happened in
+    those days and has no part in the others.
+    """
+    end = orders.agg(F.to_date(F.max("order_date"))).first()[0] or dt.date(1970, 1, 1) + dt.timedelta(days=2 * horizon)
+    as_of = end - dt.timedelta(days=horizon)
+    model = prediction.fit_churn_model(orders, items, as_of, horizon)
+    model.write().save(store.path("churn_model"))
+    scored = prediction.score_churn(model, prediction.customer_features(orders, items, as_of))
+    result = prediction.with_outcome(scored, orders, as_of).select("customer_id", "churn_probability", "churned")
+    return store.save(result, "churn_scores")
+
+
+def export_invoice_lines_csv(staged: DataFrame, store: TableStore) -> DataFrame:
+    """Write all staged lines that have a customer as headed CSV files; returns the rows read back from them."""
+    lines = quality.drop_guest_rows(staged).drop("row_id")
+    return store.export_csv(lines, "invoice_lines_export")
 
 
 def churn_reports_bundle(tables: StoreTables, store: TableStore, inactive_days: int = 90) -> DataFrame:

@@ -10,9 +10,12 @@ warehouse root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailcycle.operators import churn, cohorts, normalize, quality, reports, rfm, sales, staging
+from retailcycle.operators import baskets, cancellations, churn, cohorts, history, normalize, quality, reports, rfm, sales, staging
 from retailcycle.plans import jobs
 from retailcycle.sources.tables import StoreTables, read_invoice_lines
 from retailcycle.sources.warehouse import TableStore
@@ -106,6 +109,21 @@ def normalize_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.normalize_store_tables(read_invoice_lines(spark, data_dir), TableStore(spark))
 
 
+def refresh_store_tables(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2011, 11, 1)) -> DataFrame:
+    """Build the store tables from the lines loaded before ``cutoff``, then refresh them with all later ones."""
+    raw = read_invoice_lines(spark, data_dir)
+    jobs.normalize_store_tables(raw.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), TableStore(spark))
+    return jobs.refresh_store_tables(raw, TableStore(spark))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.match_cancellations(quality.label_cleaning_steps(_staged(spark, data_dir)))
+
+
+def export_invoice_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.export_invoice_lines_csv(_staged(spark, data_dir), TableStore(spark))
+
+
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.approx_monthly_active_customers(read_invoice_lines(spark, data_dir))
 
@@ -364,6 +382,23 @@ def churn_reports_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.churn_reports_bundle(_tables(spark, data_dir), TableStore(spark))
 
 
+def churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.churn_history(_tables(spark, data_dir).orders)
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.second_purchase_curve(_tables(spark, data_dir).orders)
+
+
+def predict_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return jobs.predict_customer_churn(t.orders, t.items, TableStore(spark))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_tables(spark, data_dir).items)
+
+
 # --- RFM and cohorts -------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -83,26 +84,70 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``; raise :class:`SchemaMismatchError` if the files disagree.
+#: For each type, a value that no table holds.
+NEVER = {
+    "string": "'\\u0000 missing'",
+    "int": "-2147483648",
+    "bigint": "-9223372036854775808L",
+    "decimal(10,3)": "CAST(-9999999.999 AS DECIMAL(10,3))",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00'",
+}
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the Parquet files of ``path`` with ``schema``; raise :class:`SchemaMismatchError` if any file disagrees.
 
-    The check reads file metadata only (Parquet footers), so it costs no scan.
+    Tasks read the footers of all files and merge their columns, which shows other types
+    and further columns.  A second look finds files that lack a column.  Neither reads rows
+    of files that fit.
     """
-    found = spark.read.format(fmt).load(path).schema
-    if _shape(found) != _shape(schema):
-        raise SchemaMismatchError(
-            f"{path}: expected {schema.simpleString()}, found {found.simpleString()}"
-        )
-    return spark.read.format(fmt).schema(schema).load(path)
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path)
+        shape = _shape(found.schema)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatchError(f"{path}: its files do not agree with each other") from error
+    if shape != _shape(schema):
+        raise SchemaMismatchError(f"{path}: expected {schema.simpleString()}, found {found.schema.simpleString()}")
+    if len(found.inputFiles()) > 1:
+        lacking = _files_lacking_a_column(spark, path, schema)
+        if lacking:
+            raise SchemaMismatchError(f"{path}: columns of {schema.simpleString()} are missing in {', '.join(lacking)}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _files_lacking_a_column(spark: SparkSession, path: str, schema: T.StructType, most: int = 5) -> list[str]:
+    """Some of the files of ``path`` that do not have all columns of ``schema``.
+
+    Spark fills a missing column with its default.  Where files have the column, their
+    statistics show that they do not hold this value, and no row is read.
+    """
+    defaults = {field.name: NEVER[field.dataType.simpleString()] for field in schema.fields}
+    filled = T.StructType([
+        T.StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": defaults[f.name], "EXISTS_DEFAULT": defaults[f.name]}) for f in schema.fields
+    ])
+    missing = " or ".join(f"`{name}` = {value}" for name, value in defaults.items())
+    files = spark.read.schema(filled).parquet(path).filter(missing).select("_metadata.file_path").distinct().limit(most)
+    return sorted(row.file_path for row in files.collect())
+
+
+#: Headed CSV as databases read it: quotes are doubled, null is nothing and empty text is ``""``.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+#: With another text for null, the reader tells a field without text from an empty one.
+CSV_READING = {"multiLine": True, "nullValue": "\u0000 null"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV files, as the reports are written: double quotes escape quotes.
+    """Read headed CSV files as this library writes them.
 
     With ``schema`` the columns get those types; without it Spark infers them,
-    which costs an extra pass over the files.
+    which costs an extra pass over the files.  Text may hold line breaks, so
+    files are read in parallel but none is split.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.options(**CSV_FORMAT, **CSV_READING)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

@@ -20,6 +20,9 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from retailcycle.sources.tables import CSV_FORMAT, CSV_READING, read_csv
 
 WAREHOUSE_CONF = "spark.retailcycle.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -63,6 +66,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Unlike a checkpoint it forgets how its rows were dealt to tasks, so a join deals them
+    anew and Spark can split the partition of a key with very many rows.
+    """
+    path = f"{shared_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def columns_of(schema: StructType) -> str:
+    """Columns as ``CREATE TABLE`` takes them."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -97,21 +116,74 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._publish(name, path)
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        self._publish(name, path, df.schema, partition_by or [])
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """The published table ``name``, as the last run wrote it."""
         return self.spark.table(self.qualified(name))
 
-    def _publish(self, name: str, path: str) -> None:
+    def _publish(self, name: str, path: str, schema: StructType, partition_by: list[str]) -> None:
+        """Point the catalog table at ``path``; if the columns stay the same, readers find one of the two versions at any time."""
         table = self.qualified(name)
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Type'").collect()
-            if kind and kind[0]["data_type"].strip().upper() == "MANAGED":
-                raise RuntimeError(f"{table} is a managed table; refusing to replace its data")
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        types = lambda of: [(field.name, field.dataType) for field in of.fields]
+        if self._replaceable(name) and not partition_by and types(self.read(name).schema) == types(schema) and not self._is_partitioned(name):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            partitioned = f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})" if partition_by else ""
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({columns_of(schema)}) USING parquet {partitioned} LOCATION '{path}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {table}")
 
+    def _replaceable(self, name: str) -> bool:
+        """Whether the table exists; an error if dropping it would delete its data."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return False
+        kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").filter("col_name = 'Type'").collect()
+        if kind and kind[0]["data_type"].strip().upper() == "MANAGED":
+            raise RuntimeError(f"{self.qualified(name)} is a managed table; refusing to replace its data")
+        return True
+
+    def _is_partitioned(self, name: str) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(f"{self.database}.{name}"))
+
+    def publish_partitions(self, source: str, column: str, values: list[str], name: str) -> DataFrame:
+        """Publish some partitions of ``source``, a table of this run, as the table ``name`` without writing them again.
+
+        One value gives a table without the partition column, several keep it.
+        """
+        written = self.read(source)
+        columns = columns_of(StructType([field for field in written.schema.fields if field.name != column or len(values) > 1]))
+        table, path = self.qualified(name), self.path(source)
+        self._replaceable(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        create = f"CREATE TABLE {table} ({columns}) USING parquet"
+        if len(values) == 1:
+            self.spark.sql(f"{create} LOCATION '{path}/{column}={values[0]}'")
+        else:
+            self.spark.sql(f"{create} PARTITIONED BY (`{column}`) LOCATION '{path}'")
+            parts = " ".join(f"PARTITION (`{column}` = '{value}')" for value in values)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+        return self.read(name)
+
+    def export_csv(self, df: DataFrame, name: str, rows_per_file: int = 1_000_000) -> DataFrame:
+        """Write a table of any size as headed CSV files, in parallel, and return the rows read back from them.
+
+        The files hold exactly what ``df`` does: null is nothing, empty text is ``""``, and
+        spaces, quotes, line breaks and fractions of seconds stay.  Each run writes a new
+        folder and points the catalog table ``name`` at it.  A file with line breaks in its
+        text is read by one task, so ``rows_per_file`` bounds its size.
+        """
+        path = self.path(name)
+        df.write.mode("errorifexists").options(**CSV_FORMAT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=rows_per_file).csv(path)
+        options = ", ".join(f"'{key}' '{value}'" for key, value in {**CSV_FORMAT, **CSV_READING}.items() if key != "lineSep")
+        self._replaceable(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns_of(df.schema)}) USING csv OPTIONS ({options}, 'lineSep' '\\n') LOCATION '{path}'")
+        return read_csv(self.spark, path, df.schema)
+
     def save_csv(self, df: DataFrame, name: str, order_by: list[str] | None = None) -> str:
         """Write a small report as one headed CSV file and return its folder.
 
@@ -122,5 +194,5 @@ class TableStore:
         out = df.coalesce(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
-        out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+        out.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
         return path

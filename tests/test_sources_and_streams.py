@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +27,32 @@ def test_declared_schema_rejects_other_types(spark):
         read_declared(spark, f"{folder}/t", INVOICE_LINES_SCHEMA)
 
 
+FAULTS = {
+    "missing column": lambda lines: lines.drop("price"),
+    "further column": lambda lines: lines.withColumn("more", F.lit(1)),
+    "other type": lambda lines: lines.withColumn("quantity", F.col("quantity").cast("double")),
+}
+
+
+@pytest.mark.parametrize("fault", FAULTS)
+@pytest.mark.parametrize("first", [True, False])
+def test_one_bad_file_among_good_ones_is_rejected(spark, data_root, tmp_path, fault, first):
+    lines = read_invoice_lines(spark, f"{data_root}/sf0.001").limit(50)
+    other = FAULTS[fault](lines)
+    table = str(tmp_path / "invoice_lines.parquet")
+    for part in (other, lines) if first else (lines, other):
+        part.coalesce(1).write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatchError):
+        read_invoice_lines(spark, str(tmp_path))
+
+
+def test_good_files_are_accepted_even_with_a_column_of_nulls(spark, data_root, tmp_path):
+    lines = read_invoice_lines(spark, f"{data_root}/sf0.001").limit(50)
+    for part in (lines, lines.withColumn("price", F.lit(None).cast("decimal(10,3)"))):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "invoice_lines.parquet"))
+    assert read_invoice_lines(spark, str(tmp_path)).count() == 100
+
+
 def test_rerun_replaces_table(spark):
     first = TableStore(spark, database="retailcycle_test_replace")
     first.save(spark.createDataFrame([(1,), (2,)], "x int"), "t")
@@ -115,3 +144,32 @@ def test_read_csv_round_trips_quotes_and_types(spark, tmp_path):
     assert sorted(tuple(r) for r in inferred.collect()) == [(1, 'say "hi", twice'), (2, None)]
     declared = read_csv(spark, path, df.schema)
     assert declared.schema == df.schema
+
+
+def test_exported_lines_come_back_exactly(spark):
+    store = TableStore(spark, database="retailcycle_test_export")
+    # Made up for the test: text that is hard to keep apart in CSV.
+    texts = [None, "", " a ", "a,b", 'say "hi"', '"', "back\\slash", "end\\", "two\nlines", "cr\r\nlf", "\r", "\n", "é", "null", "\\N", "#x", "\t"]
+    when = dt.datetime(2011, 1, 2, 3, 4, 5, 678901)
+    lines = spark.createDataFrame(
+        [(text, i % 3 or None, when, Decimal("1.230")) for i, text in enumerate(texts)], "text string, n int, at timestamp_ntz, price decimal(10,3)"
+    ).repartition(3)
+    for _ in range(2):
+        found = TableStore(spark, database="retailcycle_test_export").export_csv(lines, "lines", rows_per_file=2)
+        assert found.schema == lines.schema
+        assert Counter(found.collect()) == Counter(lines.collect()) == Counter(store.read("lines").collect())
+
+
+def test_lines_with_unreadable_cells_are_set_aside():
+    from retailcycle.sources.workbooks import SHEET_COLUMNS, read_cells
+
+    line = dict(zip(SHEET_COLUMNS, ("536365", "85123A", "HEART", "6", "40513.5", "2.55", "17850.0", "France")))
+    values, unreadable = read_cells(line)
+    assert unreadable is None and (values["quantity"], values["price"], values["customer_id"]) == (6, Decimal("2.550"), 17850)
+    assert values["invoice_date"] == dt.datetime(2010, 12, 1, 12)
+    # Made up for the test: cells as people mistype them.
+    for name, text in {"price": "1,50", "quantity": "1.5", "customer_id": "n/a", "invoice_date": "soon"}.items():
+        values, unreadable = read_cells({**line, name: text})
+        assert values[name] is None and unreadable == f"{name}: {text}"
+    assert read_cells({**line, "price": "NaN"})[1] == "price: NaN"
+    assert read_cells({**line, "price": " ", "customer_id": None})[1] is None
