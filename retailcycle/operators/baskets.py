@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcycle.functions import with_scalars
@@ -38,7 +38,33 @@ def products_bought_together(items: DataFrame, min_percent: int = 1) -> DataFram
     )
 
 
-# --- Reference SQL (DuckDB) over store_order_items.
+def recommend_products(orders: DataFrame, items: DataFrame, together: DataFrame, n: int = 5) -> DataFrame:
+    """For each customer, the ``n`` products it has not bought that go best with one it has.
+
+    ``together`` holds pairs of products as :func:`products_bought_together` finds them.  It
+    names only products that many orders hold, so a customer has no more bought products
+    and candidates than that, however much it orders.
+    """
+    known = together.select("product_id").distinct()
+    bought = (
+        items.select("order_id", "product_id")
+        .join(known, "product_id")
+        .distinct()
+        .join(orders.filter("customer_id is not null").select("customer_id", "order_id").distinct(), "order_id")
+        .select("customer_id", "product_id")
+        .distinct()
+    )
+    reasons = bought.join(together, "product_id").groupBy("customer_id", F.col("also_bought").alias("candidate")).agg(
+        F.min(F.struct((-F.col("confidence")).alias("rank"), "product_id", "confidence")).alias("reason")
+    )
+    candidates = reasons.join(bought.toDF("customer_id", "candidate"), ["customer_id", "candidate"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("reason.rank", "candidate"))
+    return candidates.withColumn("position", place).filter(F.col("position") <= n).select(
+        "customer_id", "position", F.col("candidate").alias("product_id"), F.col("reason.product_id").alias("because_of"), "reason.confidence"
+    )
+
+
+# --- Reference SQL (DuckDB) over store_orders and store_order_items.
 
 BOUGHT_TOGETHER_CTE = """
 held AS (SELECT DISTINCT order_id, product_id FROM store_order_items),
@@ -56,3 +82,19 @@ bought_together AS (
 )"""
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"WITH {BOUGHT_TOGETHER_CTE}\nSELECT * FROM bought_together"
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH {BOUGHT_TOGETHER_CTE},
+bought AS (
+    SELECT DISTINCT o.customer_id, i.product_id FROM store_orders o JOIN store_order_items i ON i.order_id = o.order_id WHERE o.customer_id IS NOT NULL
+),
+reasons AS (
+    SELECT b.customer_id, t.also_bought, t.confidence, t.product_id AS because_of
+    FROM bought b JOIN bought_together t ON t.product_id = b.product_id
+    WHERE NOT EXISTS (SELECT 1 FROM bought x WHERE x.customer_id = b.customer_id AND x.product_id = t.also_bought)
+    QUALIFY row_number() OVER (PARTITION BY b.customer_id, t.also_bought ORDER BY t.confidence DESC, t.product_id) = 1
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, also_bought)::INTEGER AS position,
+       also_bought AS product_id, because_of, confidence
+FROM reasons QUALIFY position <= 5
+"""

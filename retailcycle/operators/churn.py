@@ -476,6 +476,32 @@ def first_purchase_risk(
     )
 
 
+def churn_by_first_product(orders: DataFrame, items: DataFrame, min_customers: int = 20, inactive_days: int = 90) -> DataFrame:
+    """Churn among the customers whose first order was opened by a product, for products with ``min_customers`` or more.
+
+    The first order is the earliest, ties by order id, and its opening item the one with
+    the lowest item id, ties by product id.  Both are smallest values of aggregates.
+    Customers whose first order has no items are left out.
+    """
+    first = (
+        orders.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("order_date", "order_id"))["order_id"].alias("order_id"))
+    )
+    opening = (
+        first.join(items.select("order_id", F.struct("order_item_id", "product_id").alias("_item")), "order_id")
+        .groupBy("customer_id")
+        .agg(F.min("_item")["product_id"].alias("product_id"))
+    )
+    return (
+        opening.join(customer_churn_status(orders, inactive_days), "customer_id")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("first_buyers"), F.count_if(F.col("churn_status") == CHURNED).alias("churned_customers"))
+        .filter(F.col("first_buyers") >= min_customers)
+        .withColumn("churn_rate", half_up_ratio(F.col("churned_customers"), F.col("first_buyers"), scale=2))
+    )
+
+
 def rank_rows(df: DataFrame, order: list[Column], n: int | None = None) -> DataFrame:
     """Prefix ``position`` 1..n in ``order``; used for leaderboards of a few rows.
 
@@ -794,3 +820,18 @@ JOIN risky r ON r.product_id = i.product_id
 WHERE f.rn = 1
 GROUP BY f.customer_id, f.order_id, f.order_date
 """
+
+CHURN_BY_FIRST_PRODUCT_SQL = f"""
+WITH {CUSTOMER_STATUS_CTE},
+firsts AS (
+    SELECT customer_id, order_id FROM store_orders WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1
+),
+opening AS (
+    SELECT f.customer_id, i.product_id FROM firsts f JOIN store_order_items i ON i.order_id = f.order_id
+    QUALIFY row_number() OVER (PARTITION BY f.customer_id ORDER BY i.order_item_id, i.product_id) = 1
+)
+SELECT o.product_id, count(*) AS first_buyers, count(*) FILTER (s.churn_status = 'Churned') AS churned_customers,
+       ((2 * count(*) FILTER (s.churn_status = 'Churned')::HUGEINT * 10000 + count(*)) // (2 * count(*)::HUGEINT))::DOUBLE / 100 AS churn_rate
+FROM opening o JOIN customer_status s ON s.customer_id = o.customer_id GROUP BY o.product_id HAVING count(*) >= 20
+"""

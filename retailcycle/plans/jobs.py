@@ -9,11 +9,12 @@ returns a small summary DataFrame of what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcycle.operators import churn, cohorts, normalize, prediction, quality, reports, rfm, sales, staging, upkeep
+from retailcycle.operators import baskets, churn, cohorts, constraints, demand, normalize, prediction, quality, reports, rfm, sales, staging, upkeep
 from retailcycle.sources.tables import StoreTables, read_csv
 from retailcycle.sources.warehouse import TableStore
 from retailcycle.sources.workbooks import decode_workbooks
@@ -129,6 +130,53 @@ def predict_customer_churn(orders: DataFrame, items: DataFrame, store: TableStor
     return store.save(result, "churn_scores")
 
 
+def enforce_constraints(tables: StoreTables, store: TableStore) -> DataFrame:
+    """Write the store tables without the rows that break a key, and those rows with the reason.
+
+    Returns ``table_name, row_key, reason, row_count`` of the rows set aside.
+    """
+    judged = constraints.judge_rows(tables.customers, tables.products, tables.orders, tables.items)
+    kept, counts = {}, []
+    for name, df in judged.items():
+        rows = store.save(df, f"{name}_judged")
+        kept[name] = store.save(rows.filter("reason is null").drop("reason"), f"{name}_kept")
+        removed = store.save(rows.filter("reason is not null"), f"{name}_quarantine")
+        key = F.col(constraints.PRIMARY_KEYS[name]).cast("string").alias("row_key")
+        counts.append(removed.groupBy(F.lit(name).alias("table_name"), key, "reason").agg(F.count("*").alias("row_count")))
+    store.save(quality.check_constraints(kept["customers"], kept["products"], kept["orders"], kept["order_items"]), "kept_constraint_report")
+    return reduce(DataFrame.unionByName, counts)
+
+
+def recommend_products(tables: StoreTables, store: TableStore, n: int = 5) -> DataFrame:
+    """Find products bought together, and write up to ``n`` recommendations for every customer."""
+    together = store.save(baskets.products_bought_together(tables.items), "products_bought_together")
+    return store.save(baskets.recommend_products(tables.orders, tables.items, together, n), "recommendations")
+
+
+def forecast_product_demand(tables: StoreTables, store: TableStore, first_month: dt.date | None = None) -> DataFrame:
+    """Write the demand forecast of every product."""
+    return store.save(demand.forecast_product_demand(tables.orders, tables.items, first_month), "demand_forecast")
+
+
+def retention_campaigns(tables: StoreTables, store: TableStore) -> DataFrame:
+    """Write the customer lists of the five retention campaigns, one folder each, with what each customer is worth."""
+    o, i, p = tables.orders, tables.items, tables.products
+    tiers = store.save(churn.customer_value_tiers(o, i), "customer_value_tiers")
+    scores = rfm.rfm_scores(rfm.rfm_metrics(o, i), recent_is_best=True)
+    lists = {
+        "second_purchase": churn.second_purchase_targets(o),
+        "early_warning": churn.early_warning_customers(o),
+        "vip": tiers.filter(F.col("customer_value_segment") == churn.VALUE_TIERS[-1]),
+        "win_back": rfm.rfm_segments(scores).filter("rfm_segment = 'At Risk'"),
+        "onboarding": churn.first_purchase_risk(p, o, i),
+    }
+    members = reduce(DataFrame.unionByName, (df.select("customer_id", F.lit(name).alias("campaign")) for name, df in lists.items()))
+    known = churn.customer_churn_status(o).select("customer_id", "last_order_date")
+    worth = members.join(known, "customer_id", "left").join(tiers.select("customer_id", "customer_revenue"), "customer_id", "left")
+    columns = ("customer_id", "campaign", "last_order_date", "customer_revenue")
+    return store.save(worth.select(*columns), "retention_campaigns", partition_by=["campaign"]).select(*columns)
+
+
 def export_invoice_lines_csv(staged: DataFrame, store: TableStore) -> DataFrame:
     """Write all staged lines that have a customer as headed CSV files; returns the rows read back from them."""
     lines = quality.drop_guest_rows(staged).drop("row_id")

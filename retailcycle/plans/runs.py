@@ -136,6 +136,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_constraints(t.customers, t.products, t.orders, t.items)
 
 
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.enforce_constraints(_tables(spark, data_dir), TableStore(spark))
+
+
 def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_order_keys(_tables(spark, data_dir).orders)
 
@@ -399,6 +403,23 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(_tables(spark, data_dir).items)
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.recommend_products(_tables(spark, data_dir), TableStore(spark))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.forecast_product_demand(_tables(spark, data_dir), TableStore(spark))
+
+
+def churn_by_first_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return churn.churn_by_first_product(t.orders, t.items)
+
+
+def retention_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.retention_campaigns(_tables(spark, data_dir), TableStore(spark))
+
+
 # --- RFM and cohorts -------------------------------------------------------------------
 
 
