@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Mapping
 from zlib import crc32
 
@@ -83,45 +84,50 @@ def with_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], labe
 
 
 def rate_after(steps: list[list[float]], start: float) -> Column:
-    """Rate of a document after the given descent steps, each one shift per domain and a pull towards ``start``."""
+    """Rate of a document after the given descent steps, each one shift per domain."""
     if not steps:
         return F.lit(start)
 
     def stepped(rate: Column, step: Column) -> Column:
-        shifts = F.zip_with("posterior", F.slice(step, 2, F.size(step) - 1), lambda share, shift: share * shift)
-        shift = F.aggregate(shifts, F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(rate - shift - step[0] * (rate - start), F.lit(0.0))
+        shifts = F.zip_with("posterior", step, lambda share, shift: share * shift)
+        return F.greatest(rate - F.aggregate(shifts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
 
     return F.aggregate(F.array(*(F.array(*map(F.lit, step)) for step in steps)), F.lit(start), stepped)
 
 
-def fit_steps(documents: DataFrame, weights: list[float], budget: float, rounds: int, pull: float) -> list[list[float]]:
-    """Projected-gradient steps towards domain totals of ``budget * weights``, in shares of all tokens.
+def fit_rates(documents: DataFrame, targets: list[float], start: float, tolerance: float, rounds: int) -> tuple[DataFrame, list[float]]:
+    """``documents`` with the ``rate`` that gives each domain its target, and the totals reached, in shares of all tokens.
 
-    Minimises the squared errors of the totals, relative to their targets, plus ``pull``
-    times the squared distance of the rates from ``budget``, over rates of zero or more.
-    Each round is one distributed sum; rates are never stored, as every task can follow the
-    short list of steps.
+    Projected gradient descent on the squared errors of the totals, over rates of zero or
+    more.  Errors are weighted by how much the domains overlap among documents whose rate
+    is not zero, so that a step corrects all totals at once, but for what the bound at zero
+    takes away.  After a step that made things worse, all documents count for the overlap,
+    which is slower but always an improvement.  It ends when every total is within
+    ``tolerance`` of its target.  Each round is one distributed sum; rates are never stored,
+    as every task can follow the short list of steps.
     """
-    domains = range(len(weights))
-    targets = [max(weight * budget, 1e-3) for weight in weights]
-    total = documents.agg(F.sum("n_tokens")).first()[0]
-    if not total:
-        return []
+    domains, wanted = range(len(targets)), np.array(targets)
+    total = documents.agg(F.sum("n_tokens")).first()[0] or 1
     share = F.col("n_tokens") / total
     part = [F.col("posterior")[k] for k in domains]
-    spread = documents.agg(*(F.sum(share * p * p) for p in part)).first()
-    length = 1 / (sum(s / t for s, t in zip(spread, targets)) + pull)
     steps: list[list[float]] = []
-    for _ in range(rounds):
-        rated = documents.withColumn("rate", rate_after(steps, budget))
-        totals = rated.agg(*(F.sum(share * F.col("rate") * p) for p in part)).first()
-        steps.append([length * pull, *(length * (now - weight * budget) / t for now, weight, t in zip(totals, weights, targets))])
-    return steps
+    last, counted = np.inf, F.col("rate") > 0
+    while True:
+        rated = documents.withColumn("rate", rate_after(steps, start))
+        sums = [share * F.col("rate") * p for p in part] + [F.when(counted, share * part[j] * part[k]) for j in domains for k in domains]
+        found = np.array([value or 0.0 for value in rated.agg(*(F.sum(value) for value in sums)).first()])
+        totals, overlap = found[: len(targets)], found[len(targets) :].reshape(len(targets), -1)
+        errors = totals - wanted
+        if len(steps) == rounds or (np.abs(errors) <= tolerance * wanted).all():
+            return rated, totals.tolist()
+        if np.abs(errors).sum() >= last:
+            counted = F.lit(True)
+        last = np.abs(errors).sum()
+        steps.append((np.linalg.pinv(overlap, rcond=1e-9, hermitian=True) @ errors).tolist())
 
 
 def mix_to_targets(
-    docs: DataFrame, labels: DataFrame, weights: Mapping[str, float], budget: float = 1.25, rounds: int = 30, pull: float = 1e-3
+    docs: DataFrame, labels: DataFrame, weights: Mapping[str, float], budget: float = 1.25, tolerance: float = 0.002, rounds: int = 50
 ) -> DataFrame:
     """``docs`` with ``n_tokens``, ``posterior``, ``rate`` and ``copies``.
 
@@ -131,14 +137,19 @@ def mix_to_targets(
     every domain by its ``posterior``, come to the targets.  ``copies`` is the rate rounded
     up or down by a hash of ``doc_id`` and text, so that its mean is the rate.
 
+    A warning names the domains whose targets no rates can reach, or not within ``rounds``;
+    a domain without any document is one of them.
+
     Null and blank texts have no tokens and no influence.  Repeated rows get equal rates and
     copies.  Input columns with the names of the new ones are replaced.
     """
     docs = docs.drop("n_tokens", "posterior", "rate", "copies")
     # Written once: otherwise every use of a posterior would run the classifier again.
     scored = saved(with_posteriors(docs, labels, list(weights)), "posteriors")
-    shares = [weight / sum(weights.values()) for weight in weights.values()]
-    steps = fit_steps(scored.select("n_tokens", "posterior"), shares, budget, rounds, pull)
+    targets = [budget * weight / sum(weights.values()) for weight in weights.values()]
+    rated, totals = fit_rates(scored, targets, budget, tolerance, rounds)
+    missed = [f"{name} gets {got:.4f} of {wanted:.4f}" for name, got, wanted in zip(weights, totals, targets) if abs(got - wanted) > 0.01 * wanted]
+    if missed:
+        warnings.warn(f"Tokens for each token there is: {', '.join(missed)}", stacklevel=2)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
-    rated = scored.withColumn("rate", rate_after(steps, budget))
     return rated.withColumn("copies", F.floor(F.col("rate") + chance))

@@ -13,8 +13,9 @@ from retailcycle.llm.tokens import ID_BYTES, encoder
 
 #: Characters that a leaf of a tree holds before the next place to cut.
 LEAF_CHARS = 512
-#: A single space between two other characters: no token reaches across it.
-CUT = re.compile(r"(?<=\S) (?=\S)")
+#: A single space between two other characters, or the end of a word before a punctuation mark: no token reaches across.
+#: ``|>`` can close the end-of-text marker, which is one token.
+CUT = re.compile(r"(?<=\S) (?=\S)|(?<=[^\W_])(?=[^\w\s])(?!\|>)")
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 EDITS = "array<struct<start: int, length: int, replacement: string>>"
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How this family of vocabularies cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,7 +21,8 @@ class Encoder(dict):
 
     No token reaches across a single space between two words, so a text is cut there and
     each word, with its space, is encoded once and remembered.  Texts with runs of spaces
-    or the end-of-text marker (which becomes its own id) are encoded whole.
+    or the end-of-text marker (which becomes its own id) are encoded whole.  Texts with about a
+    million white-space characters in a row need the vocabulary's ``.json`` file beside ``ranks_path``.
     """
 
     remembered = 400_000
@@ -33,15 +35,27 @@ class Encoder(dict):
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
 
+        self._ranks_path = ranks_path
+
+    @cached_property
+    def _patient(self) -> Tokenizer:
+        """The same vocabulary in a tokenizer that is slower but takes white space of any length."""
+        return Tokenizer.from_file(self._ranks_path.removesuffix(".tiktoken") + ".json")
+
     def _ids(self, text: str) -> bytes:
-        return np.asarray(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            ids = self._encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self._patient.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > self.longest_remembered:
+            return self._ids(f" {word}")
         ids = array("I", self._encoding.encode_ordinary(f" {word}")).tobytes()
-        if len(word) <= self.longest_remembered:
-            if len(self) >= self.remembered:
-                self.clear()
-            self[word] = ids
+        if len(self) >= self.remembered:
+            self.clear()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from retailcycle.llm.mixing import mix_to_targets
+from retailcycle.llm.mixing import fit_rates, mix_to_targets
 
 WEIGHTS = {"plain": 0.6, "sport": 0.3, "law": 0.1}
 
@@ -41,7 +41,7 @@ def test_expected_totals_meet_the_targets(mixed):
         expected, drawn = found.agg(
             F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[k]), F.sum(F.col("copies") * F.col("n_tokens") * F.col("posterior")[k])
         ).first()
-        assert expected == pytest.approx(1.25 * weight * tokens, rel=0.03)
+        assert expected == pytest.approx(1.25 * weight * tokens, rel=0.003)
         assert drawn == pytest.approx(expected, rel=0.12)
     assert found.filter("rate < 0 or copies < 0").count() == 0
 
@@ -52,3 +52,25 @@ def test_odd_rows_and_empty_tables(spark):
     rows = mix_to_targets(docs, labels, WEIGHTS, rounds=2).collect()
     assert sorted(row.n_tokens for row in rows) == [0, 0, 0, 2]
     assert mix_to_targets(docs.limit(0), labels, WEIGHTS).count() == 0
+
+
+def rates_of(spark, posteriors: list[tuple[float, ...]], targets: list[float]):
+    documents = spark.createDataFrame([(10, list(p)) for p in posteriors], "n_tokens long, posterior array<double>")
+    return fit_rates(documents, targets, sum(targets), 0.001, 30)
+
+
+@pytest.mark.parametrize("targets", [[1.19, 0.0375, 0.025], [0.2, 0.1, 0.9], [0.05, 0.9, 0.05]])
+def test_targets_far_from_the_given_shares(spark, targets):
+    rng = random.Random(1)
+    posteriors = [(1 - b - c, b, c) for b, c in ((rng.random() ** 4 * 0.5, rng.random() ** 4 * 0.5) for _ in range(200))]
+    posteriors += [(0.02, 0.97, 0.01)] * 20 + [(0.01, 0.01, 0.98)] * 20
+    rated, totals = rates_of(spark, posteriors, targets)
+    assert totals == pytest.approx(targets, rel=0.001)
+    assert rated.filter("rate < 0").count() == 0
+
+
+def test_a_target_out_of_reach_is_reported(spark):
+    docs = spark.createDataFrame([(i, "a b c" if i % 2 else "x y z") for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 2 = 1, 'one', 'two') domain")
+    with pytest.warns(UserWarning, match="none gets 0.0000 of"):
+        mix_to_targets(docs, labels, {"one": 0.5, "two": 0.3, "none": 0.2}, rounds=5)

@@ -7,6 +7,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from retailcycle.llm.token_trees import CUT, EDITS, TokenTree, counter, personal_data_edits, with_edited_text, with_token_tree
 
@@ -37,6 +38,21 @@ def test_only_the_surroundings_are_encoded(ranks):
     assert encoded < 2000 and CUT.search(text)
 
 
+def test_text_without_spaces_is_cut_at_punctuation(ranks):
+    count, text = counter(ranks), "\u65e5\u672c\u8a9e\u306e\u6587\u7ae0\u3067\u3059\u3002" * 3_000
+    tree = TokenTree.of(text, count)
+    new, encoded = tree.edit(text, 14_003, 2, "x", count)
+    assert encoded < 2000 and tree.tokens[1] == count(new)
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\r\n\t"])
+def test_white_space_of_any_length(spark, ranks, space):
+    tokenizer = Tokenizer.from_file(ranks.removesuffix(".tiktoken") + ".json")
+    texts = [f"a{space * (2_000_000 // len(space))}b c", f"a b{space * (1_200_000 // len(space))}"]
+    found = with_token_tree(spark.createDataFrame([(text,) for text in texts], "text string"), ranks).select("n_tokens").collect()
+    assert [row.n_tokens for row in found] == [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_rows_with_edits(spark, ranks):
     # Made-up addresses for the test.
     texts = ["mail me@mail.example now or 10.0.0.17", None, "", "plain", "plain"]
