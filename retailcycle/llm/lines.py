@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcycle.llm.storage import saved
+from retailcycle.llm.storage import remove, saved
 from retailcycle.llm.text import by_bucket, let, words_of
 
 BUCKETS = 1 << 18
@@ -109,7 +109,7 @@ def enough(overlap: Column, sizes: Column, similarity: float) -> Column:
 
 
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity."""
+    """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity.  The table ``pairs`` is removed."""
     keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "line-keys")
     words = F.array_distinct(F.transform(line_words("line"), lambda word: F.xxhash64(word)))
     # Only lines in some pair are shuffled to be verified.
@@ -117,7 +117,9 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     sets = saved(wanted.dropDuplicates(["text_key"]).select("text_key", words.alias("words")), "line-words")
     joined = pairs.join(sets.toDF("a", "words_a"), "a").join(sets.toDF("b", "words_b"), "b")
     overlap = F.size(F.array_intersect("words_a", "words_b"))
-    return joined.filter(enough(overlap, F.size("words_a") + F.size("words_b"), similarity)).select("a", "b")
+    found = saved(joined.filter(enough(overlap, F.size("words_a") + F.size("words_b"), similarity)).select("a", "b"), "verified-lines")
+    remove(pairs, keys, sets)
+    return found
 
 
 def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -135,7 +137,9 @@ def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similari
         .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
         .distinct()
     )
-    return verified(saved(pairs, "crowd-candidates"), lines, similarity)
+    candidates = saved(pairs, "crowd-candidates")
+    remove(crowds)
+    return verified(candidates, lines, similarity)
 
 
 def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
@@ -148,7 +152,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> Dat
     prefixes = saved(line_prefixes(lines, similarity), "line-prefixes")
     rows = prefixes.select("text_key", "n", "bits", F.posexplode("prefix").alias("position", "token"))
     # Of two lines at a crowded word, the leader is the earlier one, so the other needs no further match.
-    matches = saved(crowd_matches(rows, firsts, lines, similarity), "crowd-matches")
+    matches = crowd_matches(rows, firsts, lines, similarity)
     settled = matches.select(F.col("a").alias("text_key"), F.lit(True).alias("settled")).distinct()
     flagged = prefixes.join(settled, "text_key", "left").select(
         "text_key", "n", "bits", F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("position", "token")
@@ -160,7 +164,9 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> Dat
         .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
         .distinct()
     )
-    return matches.unionByName(verified(saved(pairs, "line-candidates"), lines, similarity))
+    candidates = saved(pairs, "line-candidates")
+    remove(prefixes)
+    return matches.unionByName(verified(candidates, lines, similarity))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -180,7 +186,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = worded_lines(docs)
     places = saved(lines.select("text_key", "at"), "line-places")
     firsts = saved(places.groupBy("text_key").agg(F.min("at").alias("first")), "line-firsts")
-    pairs = saved(similar_lines(lines, firsts, similarity), "similar-lines")
+    pairs = similar_lines(lines, firsts, similarity)
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both.join(firsts, F.col("b") == F.col("text_key")).groupBy("a").agg(F.min("first").alias("near"))
     earliest = firsts.join(near, F.col("text_key") == F.col("a"), "left").select("text_key", F.least("first", "near").alias("earliest"))

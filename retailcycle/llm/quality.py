@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions.scalars import with_scalars
-from retailcycle.llm.text import let, words_of
+from retailcycle.llm.text import by_bucket, let, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Runs of letters and digits, and runs of everything else but white space.
 UNITS = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
+#: Numbers of 64 bits that tell which documents may be trusted.
+FILTER_WORDS = 1 << 16
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -76,16 +79,38 @@ def ngram_buckets(text: Column | str, buckets: int) -> Column:
     ))
 
 
+def parted_by_key(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be among those of ``keys``, and rows whose key is surely not.
+
+    Each of ``keys`` sets one of ``FILTER_WORDS`` * 64 bits, whose size stays the same however
+    many there are.  Rows that share their bit with another key are among the first.
+    """
+    hashed = F.xxhash64(key)
+    word = (F.shiftrightunsigned(hashed, 6) % FILTER_WORDS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = keys.groupBy(word.alias("bucket")).agg(F.bit_or(bit).alias("value"))
+    flagged = rows.withColumn("_words", by_bucket(words, FILTER_WORDS))
+    held = F.coalesce(F.get("_words", word).bitwiseAND(bit) != 0, F.lit(False))
+    return flagged.filter(held).drop("_words"), flagged.filter(~held).drop("_words")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """One row with ``log_ratios``: per bucket, the log of its share in trusted text over its share in all text.
 
     Every text of ``docs`` is counted, and on the trusted side every one whose ``doc_id`` is
     in ``trusted``.  Shares of trusted text are smoothed towards those of all text by as
     many n-grams as there are buckets, so a bucket never seen counts as neutral.
+
+    Only texts that may be trusted are shuffled to meet the list of trusted ones.
     """
-    flagged = docs.join(trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1)), "doc_id", "left")
+    ids = trusted.select("doc_id").distinct()
+    candidates, others = parted_by_key(docs, "doc_id", ids)
+    # The same join at every size: the number of trusted texts grows with the others.
+    flagged = candidates.join(ids.withColumn("_trusted", F.lit(1)).hint("merge"), "doc_id", "left")
     counts = (
-        flagged.select(F.coalesce("_trusted", F.lit(0)).alias("t"), F.explode_outer(ngram_buckets("text", buckets)).alias("b"))
+        flagged.select("text", F.coalesce("_trusted", F.lit(0)).alias("t"))
+        .unionByName(others.select("text", F.lit(0).alias("t")))
+        .select("t", F.explode_outer(ngram_buckets("text", buckets)).alias("b"))
         .groupBy("b")
         .agg(F.count("b").alias("n"), F.sum("t").alias("n_trusted"))
     )

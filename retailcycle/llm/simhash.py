@@ -36,14 +36,18 @@ def fingerprint_of(text: str | None, words: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * set_bits > len(hashes)).view(">i8")[0])
 
 
+def document_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def with_fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of ``text`` of every row."""
+    """``doc_id``, the ``fingerprint`` of ``text``, and ``document``, a key of both id and text, of every row."""
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(text, words, seed) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprints("text").alias("fingerprint"))
+    return docs.select("doc_id", document_key().alias("document"), fingerprints("text").alias("fingerprint"))
 
 
 def hamming(a: Column | str, b: Column | str) -> Column:
@@ -85,14 +89,15 @@ def similar_fingerprints(fingerprints: DataFrame, max_bits: int = 2, spare: int
 
 
 def simhash_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, seed: int = 42) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed) and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``fingerprint`` (signed), ``component_id``, ``document`` and ``component`` of every row of ``docs``.
 
     Documents link when their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable by links, itself included.
     Copies share a fingerprint and are one node of the graph, so a group of copies costs
     one row per document however large it is.  Null and blank texts have fingerprint
     zero and link like any other.  A row without an id gets the component of its
-    fingerprint, which is null if no document near it has an id.
+    fingerprint, which is null if no document near it has an id.  ``component`` names the
+    group itself, which ids that occur twice may not, and ``document`` the id with its text.
     """
     rows = saved(with_fingerprints(docs, words, seed), "fingerprints")
     nodes = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -101,5 +106,24 @@ def simhash_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, seed:
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = saved(members.join(smallest, "component").select("fingerprint", "component_id"), "named-fingerprints")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = saved(members.join(smallest, "component").select("fingerprint", "component_id", "component"), "named-fingerprints")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "document", "component")
+
+
+def drop_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2, seed: int = 42) -> DataFrame:
+    """One row of ``docs`` for each group of near copies: the one with the smallest ``doc_id``.
+
+    Of rows with that id and different texts one is chosen by a hash.  Of rows that repeat an
+    id and text, one stays.  A row without an id stays only where no near copy has one.
+    """
+    found = saved(simhash_duplicates(docs, words, max_bits, seed).select("doc_id", "document", "component"), "near-copies")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "document")
+    leaders = found.groupBy("component").agg(F.min(order)["document"].alias("leader"))
+    placed = found.join(leaders, "component")
+    gone = placed.filter("document != leader").select(F.col("document").alias("_document")).distinct()
+    kept = docs.withColumn("_document", document_key()).join(gone, "_document", "left_anti")
+    repeated = saved(placed.filter("document = leader").groupBy(F.col("document").alias("_document")).count().filter("count > 1").select("_document"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    once = kept.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])
+    return kept.join(repeated, "_document", "left_anti").unionByName(once).select(*docs.columns)

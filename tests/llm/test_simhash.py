@@ -7,7 +7,7 @@ import re
 
 import xxhash
 
-from retailcycle.llm.simhash import fingerprint_of, similar_fingerprints, simhash_duplicates
+from retailcycle.llm.simhash import drop_near_copies, fingerprint_of, similar_fingerprints, simhash_duplicates
 
 UNSIGNED = (1 << 64) - 1
 
@@ -75,3 +75,11 @@ def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "alone here now")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash_duplicates(docs).collect()) == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert simhash_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, near = " ".join(f"w{i}" for i in range(400)), " ".join(f"w{i}" for i in range(399))
+    rows = [(1, text, "a"), (1, "another text altogether", "b"), (2, near, "c"), (3, "twice the same row", "d"), (3, "twice the same row", "d"), (None, text, "e"), (None, "no id here", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = drop_near_copies(docs)
+    assert found.columns == docs.columns and sorted(row.source for row in found.collect()) == ["a", "b", "d", "f"]
