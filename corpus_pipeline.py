@@ -14,15 +14,16 @@ from retailcycle.llm.lines import drop_repeated_lines
 from retailcycle.llm.mixing import mix_to_targets
 from retailcycle.llm.packing import pack_sequences
 from retailcycle.llm.quality import judge_quality
-from retailcycle.llm.simhash import simhash_duplicates
+from retailcycle.llm.simhash import drop_near_copies
 from retailcycle.llm.storage import saved
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    # Written before the filter, which would otherwise work out every score a second time.
-    judged = saved(judge_quality(docs, runs.trusted_documents(spark, folder)), "judged")
-    return judged.filter("kept").select(*docs.columns)
+    judged = judge_quality(docs, runs.trusted_documents(spark, folder))
+    # A plain filter would work out every score a second time.
+    row = F.struct(*docs.columns, "kept")
+    return judged.select(F.inline(F.filter(F.array(row), lambda judged_row: judged_row["kept"]))).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    groups = simhash_duplicates(docs, words=3, max_bits=2, seed=42)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_copies(docs, words=3, max_bits=2, seed=42)
 
 
 def mix_kinds(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
