@@ -111,14 +111,16 @@ def enough(overlap: Column, sizes: Column, similarity: float) -> Column:
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity.  The table ``pairs`` is removed."""
     keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "line-keys")
-    words = F.array_distinct(F.transform(line_words("line"), lambda word: F.xxhash64(word)))
-    # Only lines in some pair are shuffled to be verified.
+    # Only lines in some pair are shuffled to be verified, and as text, which takes less room than its words' hashes.
     wanted = lines.select("text_key", "line").join(keys, "text_key", "left_semi")
-    sets = saved(wanted.dropDuplicates(["text_key"]).select("text_key", words.alias("words")), "line-words")
-    joined = pairs.join(sets.toDF("a", "words_a"), "a").join(sets.toDF("b", "words_b"), "b")
-    overlap = F.size(F.array_intersect("words_a", "words_b"))
-    found = saved(joined.filter(enough(overlap, F.size("words_a") + F.size("words_b"), similarity)).select("a", "b"), "verified-lines")
-    remove(pairs, keys, sets)
+    texts = saved(wanted.dropDuplicates(["text_key"]), "line-texts")
+    joined = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    words = lambda line: F.array_distinct(F.transform(line_words(line), lambda word: F.xxhash64(word)))
+    similar = let(F.struct(words("line_a").alias("a"), words("line_b").alias("b")), lambda w: enough(
+        F.size(F.array_intersect(w["a"], w["b"])), F.size(w["a"]) + F.size(w["b"]), similarity
+    ))
+    found = saved(joined.filter(similar).select("a", "b"), "verified-lines")
+    remove(pairs, keys, texts)
     return found
 
 
