@@ -108,9 +108,13 @@ def enough(overlap: Column, sizes: Column, similarity: float) -> Column:
     return overlap * (1 + similarity) >= sizes * similarity - EPSILON
 
 
-def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity.  The table ``pairs`` is removed."""
+def verified(pairs: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
+    """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity.
+
+    The tables ``used`` before are removed, and replaced by those that this step leaves.
+    """
     keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "line-keys")
+    remove(*used)
     # Only lines in some pair are shuffled to be verified, and as text, which takes less room than its words' hashes.
     wanted = lines.select("text_key", "line").join(keys, "text_key", "left_semi")
     texts = saved(wanted.dropDuplicates(["text_key"]), "line-texts")
@@ -120,11 +124,11 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
         F.size(F.array_intersect(w["a"], w["b"])), F.size(w["a"]) + F.size(w["b"]), similarity
     ))
     found = saved(joined.filter(similar).select("a", "b"), "verified-lines")
-    remove(pairs, keys, texts)
+    used[:] = [pairs, keys, texts]
     return found
 
 
-def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
     """Pairs of a line ``a`` and a similar, earlier line ``b``, the first one at some crowded word of their prefixes."""
     # The top bits of a token tell how common its word is; rare words cannot be crowded.
     common = rows.filter(F.shiftright("token", 58) >= CROWD.bit_length() - 1).select("token")
@@ -140,11 +144,11 @@ def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similari
         .distinct()
     )
     candidates = saved(pairs, "crowd-candidates")
-    remove(crowds)
-    return verified(candidates, lines, similarity)
+    used.append(crowds)
+    return verified(candidates, lines, similarity, used)
 
 
-def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
     """Pairs ``a``, ``b`` of keys of similar lines, enough to find every line that resembles an earlier one.
 
     In a crowd of near copies, most lines resemble its first one.  They are settled by that
@@ -154,7 +158,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> Dat
     prefixes = saved(line_prefixes(lines, similarity), "line-prefixes")
     rows = prefixes.select("text_key", "n", "bits", F.posexplode("prefix").alias("position", "token"))
     # Of two lines at a crowded word, the leader is the earlier one, so the other needs no further match.
-    matches = crowd_matches(rows, firsts, lines, similarity)
+    matches = crowd_matches(rows, firsts, lines, similarity, used)
     settled = matches.select(F.col("a").alias("text_key"), F.lit(True).alias("settled")).distinct()
     flagged = prefixes.join(settled, "text_key", "left").select(
         "text_key", "n", "bits", F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("position", "token")
@@ -167,8 +171,8 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> Dat
         .distinct()
     )
     candidates = saved(pairs, "line-candidates")
-    remove(prefixes)
-    return matches.unionByName(verified(candidates, lines, similarity))
+    used.append(prefixes)
+    return matches.unionByName(verified(candidates, lines, similarity, used))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -188,16 +192,19 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = worded_lines(docs)
     places = saved(lines.select("text_key", "at"), "line-places")
     firsts = saved(places.groupBy("text_key").agg(F.min("at").alias("first")), "line-firsts")
-    pairs = similar_lines(lines, firsts, similarity)
+    used: list[DataFrame] = []
+    pairs = similar_lines(lines, firsts, similarity, used)
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both.join(firsts, F.col("b") == F.col("text_key")).groupBy("a").agg(F.min("first").alias("near"))
     earliest = firsts.join(near, F.col("text_key") == F.col("a"), "left").select("text_key", F.least("first", "near").alias("earliest"))
-    gone = (
+    gone = saved(
         places.join(earliest, "text_key")
         .filter(F.col("at") > F.col("earliest"))
         .groupBy(F.col("at.document").alias("_document"))
-        .agg(F.collect_set("at.number").alias("_gone"))
+        .agg(F.collect_set("at.number").alias("_gone")),
+        "repeated-lines",
     )
+    remove(places, firsts, pairs, *used)
     kept = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda number: lines[number]
     ), "\n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,4 +40,7 @@ def remove(*tables: DataFrame) -> None:
             if folder.rsplit("/", 1)[1] in _written:
                 path = spark._jvm.org.apache.hadoop.fs.Path(folder)
                 path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-    spark._jvm.System.gc()
+    # First the references that Python holds, then what only they kept alive.
+    gc.collect()
+    for _ in range(2):
+        spark._jvm.System.gc()
