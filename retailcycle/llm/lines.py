@@ -128,6 +128,24 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float, used: list[D
     return found
 
 
+def earlier_matches(candidates: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
+    """Pairs of a line ``a`` and a similar line ``b`` before it: one or more for every line that has any.
+
+    A line is checked against the earliest of its candidates first.  That settles most
+    lines, and only the others are checked against all the rest.
+    """
+    placed = candidates.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
+    later = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"first_{b}").alias("first"))
+    ordered = F.when(F.col("first_a") > F.col("first_b"), later("a", "b")).otherwise(later("b", "a"))
+    pairs = saved(placed.select(ordered.alias("pair")).select("pair.*"), "ordered-candidates")
+    used.append(candidates)
+    earliest = saved(pairs.groupBy("a").agg(F.min_by("b", "first").alias("b")), "earliest-candidates")
+    found = verified(earliest, lines, similarity, used)
+    rest = saved(pairs.join(found, "a", "left_anti").select("a", "b").join(earliest, ["a", "b"], "left_anti"), "other-candidates")
+    used.append(pairs)
+    return found.unionByName(verified(rest, lines, similarity, used))
+
+
 def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
     """Pairs of a line ``a`` and a similar, earlier line ``b``, the first one at some crowded word of their prefixes."""
     # The top bits of a token tell how common its word is; rare words cannot be crowded.
@@ -172,7 +190,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float, used:
     )
     candidates = saved(pairs, "line-candidates")
     used.append(prefixes)
-    return matches.unionByName(verified(candidates, lines, similarity, used))
+    return matches.unionByName(earlier_matches(candidates, firsts, lines, similarity, used))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
