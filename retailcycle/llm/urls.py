@@ -42,13 +42,39 @@ def with_rule(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     ).drop("_found")
 
 
+def attribute(tag: Column, name: str) -> Column:
+    """Value of an attribute of a tag, with or without quotes; empty where there is none."""
+    value = rf"""(?i)\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    return F.concat(*(F.regexp_extract(tag, value, form) for form in (1, 2, 3)))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """``target`` as a full address, as seen from the page ``url``."""
+    scheme, site = F.regexp_extract(url, r"^([^:/?#]+:)//", 1), F.regexp_extract(url, r"^([^:/?#]+://[^/?#]*)", 1)
+    folder = F.regexp_extract(url, r"^([^:/?#]+://[^/?#]*(?:/[^?#]*/|/)?)", 1)
+    return (
+        F.when(target.rlike(r"^[^:/?#]+://"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .otherwise(F.concat(F.rtrim(folder, F.lit("/")), F.lit("/"), target))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Addresses ``source`` and ``target`` of one page, from canonical links and refresh redirects in ``html``."""
-    tag = lambda pattern: F.regexp_extract(F.coalesce("html", F.lit("")), pattern, 1)
-    canonical = tag(r"""(?i)<link\s[^>]*rel=["']?canonical["']?[^>]*\shref=["']?([^"'\s>]+)""")
-    refresh = tag(r"""(?i)<meta\s[^>]*http-equiv=["']?refresh["']?[^>]*url=([^"'\s>]+)""")
-    links = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-    return links.filter("target like '%://%'")
+    """Addresses ``source`` and ``target`` of one page, from canonical links and refresh redirects in ``html``.
+
+    Attributes may stand in any order, and addresses may be relative to the page.
+    """
+    tags = pages.select("url", F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0))).alias("tag"))
+    tag = F.col("tag")
+    canonical = F.when(attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), attribute(tag, "href"))
+    refresh = F.when(
+        F.lower(F.btrim(attribute(tag, "http-equiv"))) == "refresh", F.regexp_extract(tag, r"""(?i)url\s*=\s*["']?([^"'>\s]+)""", 1)
+    )
+    target = F.btrim(F.coalesce(canonical, refresh))
+    return tags.select(F.col("url").alias("source"), target.alias("target")).filter("target != '' and source is not null").select(
+        "source", resolved(F.col("target"), F.col("source")).alias("target")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame) -> DataFrame:

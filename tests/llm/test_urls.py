@@ -43,3 +43,18 @@ def test_links_in_pages(spark):
     html = ['<LINK rel="canonical" href="x://a.org/1">', "<meta http-equiv=refresh content='0; url=x://b.org/'>", "<p>none", None]
     pages = spark.createDataFrame([(i, f"x://{i}", text) for i, text in enumerate(html)], "page_id long, url string, html string")
     assert sorted(map(tuple, page_links(pages).collect())) == [("x://0", "x://a.org/1"), ("x://1", "x://b.org/")]
+
+
+def test_links_in_any_form(spark):
+    # Made-up pages for the test.
+    page = "http://a.org/x/y.html?z"
+    tags = {
+        '<link href="http://b.org/1" rel="canonical">': "http://b.org/1",
+        "<LINK rel=canonical href=/up>": "http://a.org/up",
+        '<link rel="canonical" href="next.html"/>': "http://a.org/x/next.html",
+        "<link rel='canonical' href='//c.org/2'>": "http://c.org/2",
+        """<meta content="0; url='http://d.org/3'" http-equiv="refresh">""": "http://d.org/3",
+        '<link rel="stylesheet" href="/style.css">': None,
+    }
+    pages = spark.createDataFrame([(page, f"<head>{tag}</head>") for tag in tags] + [(page, None), (None, "")], "url string, html string")
+    assert sorted(row.target for row in page_links(pages).collect()) == sorted(filter(None, tags.values()))
