@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcycle.llm.storage import remove, saved
+from retailcycle.llm.storage import release_shuffles, remove, saved
 from retailcycle.llm.text import by_bucket, let, words_of
 
 BUCKETS = 1 << 18
@@ -62,13 +62,29 @@ def line_tokens(line: str, rarity: Column) -> Column:
 
 
 def parity_bits(tokens: Column) -> Column:
-    """64 bits, each telling whether an odd number of tokens fell on it.  Sets differ in at least as many tokens as bits."""
+    """Bits in numbers of 64, each telling whether an odd number of tokens fell on it.  Sets differ in at least as many tokens as bits.
+
+    There is at least a bit for every token, up to 4096 bits, and always a power of two of numbers.
+    """
     bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+    numbers = F.least(F.lit(64), F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.size(tokens), F.lit(64)) / 64)))).cast("int")
+    parity = lambda some: F.aggregate(some, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+    long = let(numbers, lambda size: F.transform(F.sequence(F.lit(0), size - 1), lambda number: parity(
+        F.filter(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(size - 1) == number)
+    )))
+    return F.when(F.size(tokens) <= 64, F.array(parity(tokens))).otherwise(long)
+
+
+def different_bits(a: Column, b: Column) -> Column:
+    """How many parity bits of two sets differ, where one may have twice as many numbers as the other."""
+    half = lambda bits, size: F.zip_with(F.slice(bits, 1, size), F.slice(bits, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+    even = lambda bits, other: F.when(F.size(bits) > F.size(other), half(bits, F.size(other))).otherwise(bits)
+    differing = F.zip_with(even(a, b), even(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
 
 
 def line_prefixes(lines: DataFrame, similarity: float) -> DataFrame:
-    """One row per different line: ``text_key``, its number ``n`` of words, their parity ``bits`` and the ``prefix``.
+    """One row per different line: ``text_key``, its number ``n`` of words, their ``parity``, that folded to 64 ``bits``, and the ``prefix``.
 
     Two sets with the similarity share a word among the rarest ``n - ceil(similarity * n) + 1`` of each.
     """
@@ -76,10 +92,11 @@ def line_prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     sets = lines.select("text_key", "line", by_bucket(word_rarity(lines), BUCKETS).alias("rarity")).select(
         "text_key",
         let(line_tokens("line", F.col("rarity")), lambda t: F.struct(
-            F.size(t).alias("n"), parity_bits(t).alias("bits"), prefix(t).alias("prefix")
+            F.size(t).alias("n"), parity_bits(t).alias("parity"), prefix(t).alias("prefix")
         )).alias("set"),
     )
-    return sets.dropDuplicates(["text_key"]).select("text_key", "set.*")
+    bits = F.aggregate("parity", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+    return sets.dropDuplicates(["text_key"]).select("text_key", "set.*").withColumn("bits", bits)
 
 
 def sided(rows: DataFrame, side: str) -> DataFrame:
@@ -108,6 +125,18 @@ def enough(overlap: Column, sizes: Column, similarity: float) -> Column:
     return overlap * (1 + similarity) >= sizes * similarity - EPSILON
 
 
+def without_different(pairs: DataFrame, prefixes: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` of line keys ``a``, ``b`` but for long lines whose whole parity proves too many differences.
+
+    In long lines nearly all of 64 bits are even or odd by chance, so these let every pair pass.
+    """
+    long = prefixes.filter(F.size("parity") > 1).select("text_key", "n", "parity")
+    joined = pairs.join(long.toDF("a", "n_a", "parity_a"), "a", "left").join(long.toDF("b", "n_b", "parity_b"), "b", "left")
+    sizes = F.col("n_a") + F.col("n_b")
+    possible = enough((sizes - different_bits(F.col("parity_a"), F.col("parity_b"))) / 2, sizes, similarity)
+    return joined.filter(F.coalesce(possible, F.lit(True))).select("a", "b")
+
+
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
     """Those ``pairs`` of line keys ``a``, ``b`` whose word sets have the Jaccard similarity.
 
@@ -128,29 +157,12 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float, used: list[D
     return found
 
 
-def earlier_matches(candidates: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
-    """Pairs of a line ``a`` and a similar line ``b`` before it: one or more for every line that has any.
-
-    A line is checked against the earliest of its candidates first.  That settles most
-    lines, and only the others are checked against all the rest.
-    """
-    placed = candidates.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-    later = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"first_{b}").alias("first"))
-    ordered = F.when(F.col("first_a") > F.col("first_b"), later("a", "b")).otherwise(later("b", "a"))
-    pairs = saved(placed.select(ordered.alias("pair")).select("pair.*"), "ordered-candidates")
-    used.append(candidates)
-    earliest = saved(pairs.groupBy("a").agg(F.min_by("b", "first").alias("b")), "earliest-candidates")
-    found = verified(earliest, lines, similarity, used)
-    rest = saved(pairs.join(found, "a", "left_anti").select("a", "b").join(earliest, ["a", "b"], "left_anti"), "other-candidates")
-    used.append(pairs)
-    return found.unionByName(verified(rest, lines, similarity, used))
-
-
 def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similarity: float, used: list[DataFrame]) -> DataFrame:
     """Pairs of a line ``a`` and a similar, earlier line ``b``, the first one at some crowded word of their prefixes."""
     # The top bits of a token tell how common its word is; rare words cannot be crowded.
     common = rows.filter(F.shiftright("token", 58) >= CROWD.bit_length() - 1).select("token")
-    crowded = common.groupBy("token").count().filter(F.col("count") > CROWD).select("token")
+    # Written first, so that Spark sees that it is small before it shuffles all prefixes for the join.
+    crowded = saved(common.groupBy("token").count().filter(F.col("count") > CROWD).select("token"), "crowded-words")
     crowds = saved(rows.join(crowded, "token"), "crowds")
     leader = F.min_by(F.struct("text_key", "n", "bits", "position"), "first").alias("leader")
     leaders = crowds.join(firsts, "text_key").groupBy("token").agg(leader).select("token", "leader.*")
@@ -162,7 +174,7 @@ def crowd_matches(rows: DataFrame, firsts: DataFrame, lines: DataFrame, similari
         .distinct()
     )
     candidates = saved(pairs, "crowd-candidates")
-    used.append(crowds)
+    used += [crowded, crowds]
     return verified(candidates, lines, similarity, used)
 
 
@@ -177,7 +189,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float, used:
     rows = prefixes.select("text_key", "n", "bits", F.posexplode("prefix").alias("position", "token"))
     # Of two lines at a crowded word, the leader is the earlier one, so the other needs no further match.
     matches = crowd_matches(rows, firsts, lines, similarity, used)
-    settled = matches.select(F.col("a").alias("text_key"), F.lit(True).alias("settled")).distinct()
+    settled = matches.select(F.col("a").alias("text_key")).distinct().withColumn("settled", F.lit(True))
     flagged = prefixes.join(settled, "text_key", "left").select(
         "text_key", "n", "bits", F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("position", "token")
     )
@@ -188,9 +200,11 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float, used:
         .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
         .distinct()
     )
-    candidates = saved(pairs, "line-candidates")
-    used.append(prefixes)
-    return matches.unionByName(earlier_matches(candidates, firsts, lines, similarity, used))
+    met = saved(pairs, "line-pairs")
+    release_shuffles(lines.sparkSession)
+    candidates = saved(without_different(met, prefixes, similarity), "line-candidates")
+    used += [prefixes, met]
+    return matches.unionByName(verified(candidates, lines, similarity, used))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -29,17 +29,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def remove(*tables: DataFrame) -> None:
-    """Delete the files of tables that :func:`saved` wrote in this run, once nothing reads them any more.
-
-    Spark deletes the shuffle files of finished steps when the driver's memory is next
-    cleaned.  That is done here too, so that the steps of a long job do not add up on disk.
-    """
+    """Delete the files of tables that :func:`saved` wrote in this run, once nothing reads them any more."""
     for table in tables:
         spark = table.sparkSession
         for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
             if folder.rsplit("/", 1)[1] in _written:
                 path = spark._jvm.org.apache.hadoop.fs.Path(folder)
                 path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    if tables:
+        release_shuffles(tables[0].sparkSession)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now, so that the steps of a long job do not add up on disk.
+
+    Otherwise it does so when the driver's memory is next cleaned.
+    """
     # First the references that Python holds, then what only they kept alive.
     gc.collect()
     for _ in range(2):

@@ -45,6 +45,22 @@ def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
     assert sum(row.n_removed_lines for row in found) > 50
 
 
+def test_long_lines_at_the_edge_of_the_similarity(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(900)]
+    docs: dict[int, str | None] = {}
+    for size in (60, 64, 65, 120, 128, 130, 256, 270, 700):
+        line = rng.sample(words, size)
+        new = [f"{size}-{i}" for i in range(size)]
+        # Words are replaced or left out around the number at which lines stop being similar.
+        for n in (0, size // 9 - 1, size // 9, size // 9 + 1, size // 9 + 2):
+            docs[len(docs)] = " ".join(new[:n] + line[n:])
+        for n in (size // 5 - 1, size // 5, size // 5 + 1):
+            docs[len(docs)] = " ".join(line[n:])
+    found = drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.text for row in found} == expected_texts(docs)
+
+
 def test_short_lines_go_too(spark):
     docs = spark.createDataFrame([(1, "Menu\n\nread more"), (2, "Menu\n\nmore  read\nnew"), (3, "a b c d\n"), (4, "a b c d e\n")], "doc_id long, text string")
     found = {row.doc_id: row.text for row in drop_repeated_lines(docs).collect()}
