@@ -55,6 +55,17 @@ def with_outcome(features: DataFrame, orders: DataFrame, after: dt.date, until:
     return features.join(came_back, "customer_id", "left").withColumn("churned", F.coalesce("_back", F.lit(1))).drop("_back")
 
 
+def training_rows(known: DataFrame) -> DataFrame:
+    """Customers of equal features and outcome as one weighted row, all in one partition in a fixed order.
+
+    The rows are counted in parallel first: one task that counted them all would hold the
+    tables of all shuffle partitions at once.  One imagined customer, half churned, is added.
+    """
+    cells = known.groupBy(*FEATURES, "churned").agg(F.count("*").cast("double").alias("weight"))
+    imagined = known.sparkSession.createDataFrame([(*[0] * len(FEATURES), churned, 0.5) for churned in (0, 1)], cells.schema)
+    return cells.unionByName(imagined).repartition(1).sortWithinPartitions(*FEATURES, "churned", "weight")
+
+
 def fit_churn_model(orders: DataFrame, items: DataFrame, as_of: dt.date, horizon: int = HORIZON) -> PipelineModel:
     """A model of who places no order for ``horizon`` days, from what customers did in the ``horizon`` days up to ``as_of``.
 
@@ -65,9 +76,7 @@ def fit_churn_model(orders: DataFrame, items: DataFrame, as_of: dt.date, horizon
     """
     start = as_of - dt.timedelta(days=horizon)
     known = with_outcome(customer_features(orders, items, start), orders, start, as_of)
-    cells = known.groupBy(*FEATURES, "churned").agg(F.count("*").cast("double").alias("weight"))
-    imagined = orders.sparkSession.createDataFrame([(*[0] * len(FEATURES), churned, 0.5) for churned in (0, 1)], cells.schema)
-    ordered = cells.unionByName(imagined).coalesce(1).sortWithinPartitions(*FEATURES, "churned", "weight").cache()
+    ordered = training_rows(known).cache()
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     learner = LogisticRegression(featuresCol="_features", labelCol="churned", weightCol="weight", regParam=1e-3, maxIter=100)
     fitted = learner.fit(assembler.transform(ordered))

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from retailcycle.operators import prediction
 from retailcycle.operators.cancellations import match_cancellations
 from retailcycle.operators.upkeep import TABLE_KEYS
 from retailcycle.plans import jobs
@@ -89,3 +90,10 @@ def test_prediction_without_history(spark):
     assert [(row.customer_id, row.churned) for row in found] == [(7, 1)] and 0 <= found[0].churn_probability <= 1
     empty = jobs.predict_customer_churn(orders.limit(0), items, TableStore(spark, database="retailcycle_test_prediction"))
     assert empty.count() == 0
+
+
+def test_training_rows_are_counted_before_they_meet_in_one_task(spark):
+    known = spark.range(1000).selectExpr(*(f"cast(id % 3 as int) as {name}" for name in prediction.FEATURES), "cast(id % 2 as int) as churned")
+    rows = prediction.training_rows(known)
+    assert rows.rdd.getNumPartitions() == 1 and "Coalesce" not in rows._jdf.queryExecution().toString()
+    assert sum(row.weight for row in rows.collect()) == 1001
