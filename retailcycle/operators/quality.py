@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions import half_up_ratio, starts_with_cancel_prefix
+from retailcycle.operators.prefilter import repeated_hashes, with_possible_match
 from retailcycle.operators.ranking import with_rank_in_group
 from retailcycle.operators.staging import STAGED_LINES_CTE, standardize_codes
 
@@ -97,14 +98,22 @@ def cleaning_step(
 
 
 def label_cleaning_steps(staged: DataFrame, keys: Sequence[str] = LINE_KEY, prefix: str = "C") -> DataFrame:
-    """Staged lines with ``step``: the cleaning rule that removes each line, or ``kept``."""
-    buying = staged.filter(F.col("customer_id").isNotNull())
-    firsts = first_of_key(buying, keys).withColumn("_first", F.lit(True))
-    joined = staged.join(firsts, "row_id", "left")
+    """Staged lines with ``step``: the cleaning rule that removes each line, or ``kept``.
+
+    Only lines whose key may repeat are shuffled to find the first of each key; the others
+    are the first of theirs.
+    """
+    buying = F.col("customer_id").isNotNull()
+    repeated = repeated_hashes(staged.filter(buying), keys)
+    judged = with_possible_match(staged, keys, repeated, "_repeats").withColumn("_repeats", F.col("_repeats") & buying)
+    alone = judged.filter(~F.col("_repeats")).withColumn("_first", F.lit(True))
+    repeats = judged.filter("_repeats")
+    firsts = first_of_key(repeats, keys).withColumn("_first", F.lit(True))
+    found = alone.unionByName(repeats.join(firsts, "row_id", "left"))
     step = cleaning_step(
         F.col("customer_id"), F.coalesce(F.col("_first"), F.lit(False)), F.col("invoice"), F.col("price"), prefix
     )
-    return joined.select(*staged.columns, step.alias("step"))
+    return found.select(*staged.columns, step.alias("step"))
 
 
 def clean_lines(labelled: DataFrame) -> DataFrame:
@@ -136,8 +145,16 @@ def cleaning_audit(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFram
         F.struct(first.alias("step"), F.when(F.col("_guest"), F.col("_lines")).otherwise(1).alias("n")),
         F.struct(F.lit("duplicate").alias("step"), F.when(F.col("_guest"), 0).otherwise(F.col("_lines") - 1).alias("n")),
     )).alias("_c"))
-    counts = counted.groupBy("_c.step").agg(F.sum("_c.n").alias("_n"))
-    steps = lines.sparkSession.createDataFrame([(s,) for s in CLEANING_STEPS], "step string")
+    return _all_steps(counted.groupBy("_c.step").agg(F.sum("_c.n").alias("_n")))
+
+
+def audit_of_labelled(labelled: DataFrame) -> DataFrame:
+    """The audit of :func:`cleaning_audit` for lines that have their ``step``."""
+    return _all_steps(labelled.groupBy("step").agg(F.count("*").alias("_n")))
+
+
+def _all_steps(counts: DataFrame) -> DataFrame:
+    steps = counts.sparkSession.createDataFrame([(s,) for s in CLEANING_STEPS], "step string")
     return steps.join(counts, "step", "left").select(
         "step", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("row_count")
     )
@@ -206,8 +223,10 @@ def _pk_violations(df: DataFrame, key: str, name: str) -> DataFrame:
 
 def _fk_violations(child: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     parents = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    orphans = child.select(key).filter(F.col(key).isNotNull()).join(parents, key, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+    # Rows are counted per key first, so that only keys are shuffled.
+    keys = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = keys.join(parents, key, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(name).alias("constraint_name"), "violations"
     )
 

@@ -9,8 +9,9 @@ helpers give the same answers with work spread over all tasks:
    full sort key splits even one hot group across many partitions.
 2. Each row's position inside its partition comes from
    ``monotonically_increasing_id`` (partition index in the upper bits, position
-   in the lower 33 bits), and the result is checkpointed so that both reads
-   below see the same partitioning.
+   in the lower 33 bits), and the result is written to the shared checkpoint
+   folder so that both reads below see the same positions.  Parquet takes a
+   fraction of the space of a checkpoint, and sizes are read from one column.
 3. Partition sizes (one row per partition) become running offsets.  That table
    has as many rows as there are partitions, so broadcasting it is bounded.
 """
@@ -23,24 +24,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcycle.functions.scalars import with_scalars
-from retailcycle.sources.warehouse import checkpointed
+from retailcycle.sources.warehouse import written
 
 _PART = "_rc_part"
 _POS = "_rc_pos"
 _OFFSET = "_rc_offset"
 
 
-def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_number") -> DataFrame:
-    """Add ``name`` = 1..N in the order given by ``order`` (rows tied on every key get some order)."""
-    tagged = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().alias("_rc_mono"),
-    )
-    tagged = checkpointed(tagged)
-    tagged = tagged.withColumn(
-        _POS, F.col("_rc_mono") - F.shiftleft(F.col(_PART).cast("long"), 33)
-    ).drop("_rc_mono")
+def with_row_number(
+    df: DataFrame, order: Sequence[Column | str], name: str = "row_number", keep: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Add ``name`` = 1..N in the order given by ``order`` (rows tied on every key get some order).
+
+    Columns that only the order needs can be left out of ``keep``.
+    """
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    tagged = written(df.orderBy(*order).select(*keep, part.alias(_PART), position.alias(_POS)), "numbered")
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rc_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_rc_n").over(before), F.lit(0)).alias(_OFFSET))
@@ -136,9 +136,9 @@ def with_last_in_group(
     the partition, or else from the last earlier partition that has one.
     """
     keys = [F.col(g).asc_nulls_first() for g in group_cols]
-    tagged = checkpointed(df.orderBy(*keys, *order_cols).select(
+    tagged = written(df.orderBy(*keys, *order_cols).select(
         "*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS)
-    ))
+    ), "ordered")
     so_far = Window.partitionBy(*group_cols, _PART).orderBy(_POS)
     earlier = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     ends = tagged.groupBy(*group_cols, _PART).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(_POS))).alias("_rc_end"))

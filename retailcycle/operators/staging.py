@@ -33,7 +33,7 @@ def stage_invoice_lines(raw: DataFrame, order: tuple[str, ...] = LOAD_ORDER) ->
     :func:`retailcycle.operators.ranking.with_row_number`).
     """
     keys = [F.col(c).asc_nulls_first() for c in (*order, *TIE_BREAK)]
-    numbered = with_row_number(raw, keys, "row_id")
+    numbered = with_row_number(raw, keys, "row_id", keep=STAGED_COLUMNS[1:])
     return standardize_codes(numbered).select(*STAGED_COLUMNS)
 
 

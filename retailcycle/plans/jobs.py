@@ -50,7 +50,7 @@ def clean_and_save(staged: DataFrame, store: TableStore) -> tuple[DataFrame, Dat
     clean = store.publish_partitions("invoice_lines_by_rule", "step", ["kept"], "invoice_lines_clean")
     removed = [step for step in quality.CLEANING_STEPS if step != "kept"]
     store.publish_partitions("invoice_lines_by_rule", "step", removed, "invoice_lines_quarantine")
-    audit = store.save(quality.cleaning_audit(by_rule), "cleaning_audit")
+    audit = store.save(quality.audit_of_labelled(by_rule), "cleaning_audit")
     return clean, audit
 
 
