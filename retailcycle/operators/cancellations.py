@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions import calendar_days
+from retailcycle.operators.prefilter import key_hash, with_possible_match
 from retailcycle.operators.quality import LABELLED_LINES_CTE
 from retailcycle.operators.ranking import with_last_in_group
+from retailcycle.sources.warehouse import written
 
 #: Binary digits of a quantity.
 DIGITS = 31
@@ -41,11 +43,12 @@ def match_cancellations(labelled: DataFrame) -> DataFrame:
     counts: a running last value finds the sale, whatever the number of lines of one
     customer and product, and no line is compared with all others.
     """
-    cancelled = labelled.filter("step = 'cancelled' and quantity < 0")
-    bought = labelled.filter("step = 'kept' and quantity > 0").join(
-        cancelled.select("customer_id", "stock_code").distinct(), ["customer_id", "stock_code"], "left_semi"
-    )
     key = ("customer_id", "stock_code")
+    columns = ("row_id", "invoice", *key, "quantity", "invoice_date")
+    cancelled = written(labelled.filter("step = 'cancelled' and quantity < 0").select(*columns), "cancelled")
+    sales = labelled.filter("step = 'kept' and quantity > 0").select(*columns)
+    possible = with_possible_match(sales, key, cancelled.select(key_hash(key).alias("hash")), "_possible").filter("_possible")
+    bought = possible.drop("_possible").join(cancelled.select(*key).distinct(), [*key], "left_semi")
     units = F.abs(F.col("quantity").cast("long"))
     sale = F.struct("invoice_date", "row_id", "invoice").alias("sale")
     rows = bought.select(*key, classes_of_quantity(units), "invoice_date", F.lit(0).alias("kind"), "row_id", sale).unionByName(
