@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.functions import collated_min
+from retailcycle.operators.prefilter import key_hash, with_possible_match
 from retailcycle.operators.quality import LABELLED_LINES_CTE
 from retailcycle.operators.ranking import with_row_number
 
@@ -68,13 +69,16 @@ def repair_prices(items: DataFrame, clean: DataFrame) -> DataFrame:
     """Replace an item price of exactly zero by the lowest non-null line price of its invoice and stock code.
 
     So 0.001, rounded to 0.00, comes back while 1.234 stays 1.230.  Only the
-    few items priced zero take part in the repair join; the rest pass through.
+    few items priced zero and the lines that may share their keys take part in the
+    repair join; the rest pass through.
     """
     needs = items.filter(F.col("price") == 0)
     keys = needs.select(F.col("order_id").alias("_inv"), F.col("product_id").alias("_code")).distinct()
     same_key = F.col("invoice").eqNullSafe(F.col("_inv")) & F.col("stock_code").eqNullSafe(F.col("_code"))
+    hashes = needs.select(key_hash(["order_id", "product_id"]).alias("hash"))
+    possible = with_possible_match(clean, ["invoice", "stock_code"], hashes, "_possible").filter("_possible")
     lowest = (
-        clean.join(keys, same_key, "left_semi")
+        possible.join(keys, same_key, "left_semi")
         .groupBy("invoice", "stock_code")
         .agg(F.min("price").alias("_lowest"))
     )
