@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.operators.normalize import build_customers, build_orders, build_products, number_items, repair_prices, rounds_to_zero
+from retailcycle.operators.prefilter import key_hash, with_possible_match
 from retailcycle.operators.quality import LINE_KEY
 
 #: Key columns of each store table.
@@ -83,6 +84,11 @@ def table_changes(tables: Mapping[str, DataFrame], lines: DataFrame) -> dict[str
 
 
 def with_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with its changed rows replaced and the new ones added."""
-    kept = rows_of_keys(table, keys, changes.filter("not added"), "left_anti")
-    return kept.unionByName(changes.drop("added"))
+    """``table`` with its changed rows replaced and the new ones added.
+
+    Only rows that may have changed are joined; the others pass through.
+    """
+    changed = changes.filter("not added")
+    judged = with_possible_match(table, keys, changed.select(key_hash(keys).alias("hash")), "_possible")
+    kept = rows_of_keys(judged.filter("_possible"), keys, changed, "left_anti").unionByName(judged.filter("not _possible"))
+    return kept.drop("_possible").unionByName(changes.drop("added"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retailcycle.operators import quality
+from retailcycle.operators import normalize, quality, upkeep
 from retailcycle.operators.prefilter import key_hash, repeated_hashes, with_possible_match
 
 
@@ -36,3 +36,23 @@ def test_orphans_are_counted_per_row_though_only_keys_are_joined(spark):
     found = quality._fk_violations(child, "parent", spark.range(7), "id", "fk")
     assert found.collect()[0].violations == 20
     assert "_n" in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_changed_rows_are_replaced_and_the_others_pass_through(spark):
+    table = spark.range(1000).selectExpr("id", "'old' as value")
+    changes = spark.createDataFrame([(3, "new", False), (2000, "new", True)], "id long, value string, added boolean")
+    after = upkeep.with_changes(table, changes, ["id"])
+    assert "_possible" in after._jdf.queryExecution().analyzed().toString()
+    rows = after.collect()
+    assert len(rows) == 1001 and sorted(row.id for row in rows if row.value == "new") == [3, 2000]
+
+
+def test_price_repair_joins_only_lines_that_may_share_a_key(spark):
+    lines = spark.range(1000).selectExpr(
+        "id as order_item_id", "cast(id div 2 as string) as invoice", "nullif('A', if(id = 5, 'A', '')) as stock_code", "1 as quantity",
+        "cast(if(id in (5, 8), 0.004, 2) as decimal(10,3)) as price",
+    )
+    repaired = normalize.repair_prices(normalize._as_items(lines, 2), lines)
+    assert "_possible" in repaired._jdf.queryExecution().analyzed().toString()
+    rows = {row.order_item_id: str(row.price) for row in repaired.collect()}
+    assert len(rows) == 1000 and (rows.pop(5), rows.pop(8)) == ("0.004", "0.004") and set(rows.values()) == {"2.000"}
