@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcycle.llm.storage import release_shuffles, remove, saved
-from retailcycle.llm.text import by_bucket, let, words_of
+from retailcycle.llm.text import by_bucket, let, may_be_among, words_of
 
 BUCKETS = 1 << 18
 #: More different lines than this at one word of their prefixes make a crowd.
 CROWD = 200
+#: Lines meet at one part of the words of their prefixes after the other, so that only that part of the prefixes is on its way at once.
+WORD_PARTS = 4
 #: What a line with at least one word holds.
 IN_WORD = r"[^\x20\x09-\x0D]"
 #: Allowance for rounding in comparisons with the similarity.
@@ -145,7 +147,7 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float, used: list[D
     keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "line-keys")
     remove(*used)
     # Only lines in some pair are shuffled to be verified, and as text, which takes less room than its words' hashes.
-    wanted = lines.select("text_key", "line").join(keys, "text_key", "left_semi")
+    wanted = lines.select("text_key", "line").filter(may_be_among("text_key", keys)).join(keys, "text_key", "left_semi")
     texts = saved(wanted.dropDuplicates(["text_key"]), "line-texts")
     joined = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     words = lambda line: F.array_distinct(F.transform(line_words(line), lambda word: F.xxhash64(word)))
@@ -186,6 +188,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float, used:
     that share a word of its prefix.
     """
     prefixes = saved(line_prefixes(lines, similarity), "line-prefixes")
+    release_shuffles(lines.sparkSession)
     rows = prefixes.select("text_key", "n", "bits", F.posexplode("prefix").alias("position", "token"))
     # Of two lines at a crowded word, the leader is the earlier one, so the other needs no further match.
     matches = crowd_matches(rows, firsts, lines, similarity, used)
@@ -193,16 +196,20 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, similarity: float, used:
     flagged = prefixes.join(settled, "text_key", "left").select(
         "text_key", "n", "bits", F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("prefix").alias("position", "token")
     )
-    pairs = (
-        sided(flagged, "a").join(sided(flagged, "b"), "token")
-        .filter("text_key_a < text_key_b and not (settled_a and settled_b)")
-        .filter(may_be_similar(similarity))
-        .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
-        .distinct()
-    )
-    met = saved(pairs, "line-pairs")
-    release_shuffles(lines.sparkSession)
-    candidates = saved(without_different(met, prefixes, similarity), "line-candidates")
+    parts = []
+    for part in range(WORD_PARTS):
+        some = flagged.filter(F.pmod("token", F.lit(WORD_PARTS)) == part)
+        pairs = (
+            sided(some, "a").join(sided(some, "b"), "token")
+            .filter("text_key_a < text_key_b and not (settled_a and settled_b)")
+            .filter(may_be_similar(similarity))
+            .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
+            .distinct()
+        )
+        parts.append(saved(pairs, "line-pairs"))
+        release_shuffles(lines.sparkSession)
+    met = reduce(DataFrame.unionByName, parts)
+    candidates = saved(without_different(met.distinct(), prefixes, similarity), "line-candidates")
     used += [prefixes, met]
     return matches.unionByName(verified(candidates, lines, similarity, used))
 
@@ -217,8 +224,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     come first.  Rows that repeat an id and text count as one document, so they do not
     take lines from each other.  An input column named ``n_removed_lines`` is replaced.
 
-    Only line keys and places are compared across documents; texts move once, to meet
-    the list of their own lines to drop.
+    Only line keys and places are compared across documents; texts that lose lines move
+    once, to meet the list of those lines.
     """
     docs = docs.drop("n_removed_lines")
     lines = worded_lines(docs)
@@ -240,8 +247,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     kept = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda number: lines[number]
     ), "\n"))
-    joined = docs.withColumn("_document", document_key()).join(gone, "_document", "left")
-    return joined.withColumns({
+    keyed = docs.withColumn("_document", document_key())
+    # Texts that lose no line stay where they are.
+    may_lose = may_be_among("_document", gone)
+    whole = keyed.filter(~may_lose).withColumn("n_removed_lines", F.lit(0)).drop("_document")
+    return keyed.filter(may_lose).join(gone, "_document", "left").withColumns({
         "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept),
         "n_removed_lines": F.coalesce(F.size("_gone"), F.lit(0)),
-    }).drop("_document", "_gone")
+    }).drop("_document", "_gone").unionByName(whole)

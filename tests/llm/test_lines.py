@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailcycle.llm import lines as lines_module
 from retailcycle.llm.lines import drop_repeated_lines
+from retailcycle.llm.text import may_be_among
 
 
 def expected_texts(docs: dict[int, str | None]) -> dict[int, str | None]:
@@ -73,3 +75,15 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     found = sorted((row.doc_id or 0, row.text) for row in drop_repeated_lines(docs).collect())
     assert found == [(0, line), (2, ""), (2, ""), (3, "rest")]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark, tmp_path):
+    rows = spark.range(20000).select(F.xxhash64("id").alias("key"), "id")
+    for step in (7, 500, 30000):
+        rows.filter(F.col("id") % step == 1).select("key").write.parquet(f"{tmp_path}/{step}")
+        keys = spark.read.parquet(f"{tmp_path}/{step}")
+        found = {row.id for row in rows.filter(may_be_among("key", keys)).collect()}
+        wanted = set(range(1, 20000, step))
+        assert wanted <= found and len(found) < len(wanted) + 2000
+        assert rows.filter(~may_be_among("key", keys)).count() == 20000 - len(found)
+    assert rows.filter(may_be_among("key", keys.limit(0))).count() == 0
